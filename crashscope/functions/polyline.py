@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = "[_-~]*[?-^]"
 # A value needs at most 7 chunks of 5 bits.
 MAX_TOKEN_CHARS = 7
-PRECISION = 100000.0
+PRECISION = "CAST(100000 AS DOUBLE)"
 
 
 def polyline_tokens(geometry: str) -> Column:
@@ -53,8 +53,8 @@ def polyline_vertices(geometry: str) -> Column:
             'lon', acc.lon + s[2 * k + 1],
             'out', concat(acc.out, array(named_struct(
                 'seq', k,
-                'lon', (acc.lon + s[2 * k + 1]) / {PRECISION},
-                'lat', (acc.lat + s[2 * k]) / {PRECISION})))),
+                'lon', CAST(acc.lon + s[2 * k + 1] AS DOUBLE) / {PRECISION},
+                'lat', CAST(acc.lat + s[2 * k] AS DOUBLE) / {PRECISION})))),
         acc -> acc.out)"""
     # transform over a one-element array binds the decoded steps to the name s.
     return F.when(

@@ -117,15 +117,14 @@ def extract_routes(route_responses: DataFrame) -> DataFrame:
     return chosen.select(*REQUEST_KEY, *route_outcome_columns(F.col("status_code"), F.col("body")), "fetched_at")
 
 
-def decoded_routes(routes: DataFrame) -> DataFrame:
-    """The 'ok' routes with their decoded vertex array v (null when the geometry is invalid)."""
-    ok = routes.filter(F.col("status") == "ok")
-    return ok.withColumn("v", polyline_vertices("geometry"))
+def with_vertices(routes: DataFrame) -> DataFrame:
+    """Routes with v, the decoded vertex array of an 'ok' geometry (null otherwise or when invalid)."""
+    return routes.withColumn("v", F.when(F.col("status") == "ok", polyline_vertices("geometry")))
 
 
 def decode_routes(routes: DataFrame) -> DataFrame:
     """One row per ok route and decoded vertex: request key, seq, lon, lat."""
-    decoded = decoded_routes(routes).filter(F.col("v").isNotNull())
+    decoded = with_vertices(routes.filter(F.col("status") == "ok")).filter(F.col("v").isNotNull())
     return decoded.select(*REQUEST_KEY, F.explode("v").alias("p")).select(
         *REQUEST_KEY, F.col("p.seq").alias("seq"), F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashscope.functions.text import is_blank
-from crashscope.operators.replies import REQUEST_KEY, decoded_routes, extract_places, extract_routes
+from crashscope.operators.replies import REQUEST_KEY, extract_places, extract_routes, with_vertices
 
 TRIP_COLUMNS = ("trip_id", "origin", "destination", "profile", "buffer_m")
 
@@ -108,7 +108,7 @@ def attach_routes(endpoints: DataFrame, routes: DataFrame) -> DataFrame:
 def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame) -> DataFrame:
     """Every trip with its request, end points, decoded route and final status, error and details."""
     ends = resolve_endpoints(trips, extract_places(geocode_responses))
-    routes = decoded_routes(extract_routes(route_responses)).select(
+    routes = with_vertices(extract_routes(route_responses)).select(
         *REQUEST_KEY,
         F.col("status").alias("route_status"),
         F.col("details").alias("route_details"),
