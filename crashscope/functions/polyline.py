@@ -11,7 +11,7 @@ routes decodes without a shuffle and without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # One token: continuation chunks '_'..'~' then a final chunk '?'..'^'.
@@ -21,43 +21,41 @@ MAX_TOKEN_CHARS = 7
 PRECISION = "CAST(100000 AS DOUBLE)"
 
 
-def polyline_tokens(geometry: str) -> Column:
-    return F.expr(f"regexp_extract_all({geometry}, '{TOKEN_PATTERN}', 0)")
+def decode_geometry(df: DataFrame, geometry: str, out: str) -> DataFrame:
+    """Add column ``out``: array<struct<seq:int, lon:double, lat:double>> of the geometry.
 
-
-def polyline_is_valid(geometry: str) -> Column:
-    """The tokens cover the whole string, come in pairs and are at most 7 characters."""
-    tokens = f"regexp_extract_all({geometry}, '{TOKEN_PATTERN}', 0)"
-    return F.expr(
+    Null when the geometry is null or invalid: the tokens must cover the whole
+    string, come in (lat, lon) pairs and be at most seven characters long. The
+    tokens are extracted once into a column that the later steps read.
+    """
+    cols = df.columns
+    tokens = df.withColumn("_tokens", F.expr(f"regexp_extract_all({geometry}, '{TOKEN_PATTERN}', 0)"))
+    valid = F.expr(
         f"""{geometry} IS NOT NULL
-        AND array_join({tokens}, '') = {geometry}
-        AND size({tokens}) % 2 = 0
-        AND forall({tokens}, t -> length(t) <= {MAX_TOKEN_CHARS})"""
+        AND array_join(_tokens, '') = {geometry}
+        AND size(_tokens) % 2 = 0
+        AND forall(_tokens, t -> length(t) <= {MAX_TOKEN_CHARS})"""
     )
-
-
-def polyline_vertices(geometry: str) -> Column:
-    """array<struct<seq:int, lon:double, lat:double>> of a valid geometry; null if invalid."""
-    tokens = f"regexp_extract_all({geometry}, '{TOKEN_PATTERN}', 0)"
-    steps = f"""transform({tokens}, t ->
+    steps = F.expr(
+        """transform(_tokens, t ->
         aggregate(sequence(0, length(t) - 1), 0L,
                   (acc, i) -> acc | shiftleft(CAST((ascii(substr(t, i + 1, 1)) - 63) & 31 AS BIGINT), 5 * i),
                   v -> CASE WHEN v % 2 = 1 THEN -shiftright(v, 1) - 1 ELSE shiftright(v, 1) END))"""
+    )
+    stepped = tokens.select(*cols, F.when(valid, steps).alias("_steps"))
     # Running sums of the (lat, lon) steps, built pair by pair.
-    points = f"""aggregate(
-        CASE WHEN size(s) >= 2 THEN sequence(0, CAST(size(s) / 2 AS INT) - 1) ELSE CAST(array() AS array<int>) END,
+    points = F.expr(
+        f"""aggregate(
+        CASE WHEN size(_steps) >= 2 THEN sequence(0, CAST(size(_steps) / 2 AS INT) - 1) ELSE CAST(array() AS array<int>) END,
         named_struct('lat', 0L, 'lon', 0L,
                      'out', CAST(array() AS array<struct<seq:int, lon:double, lat:double>>)),
         (acc, k) -> named_struct(
-            'lat', acc.lat + s[2 * k],
-            'lon', acc.lon + s[2 * k + 1],
+            'lat', acc.lat + _steps[2 * k],
+            'lon', acc.lon + _steps[2 * k + 1],
             'out', concat(acc.out, array(named_struct(
                 'seq', k,
-                'lon', CAST(acc.lon + s[2 * k + 1] AS DOUBLE) / {PRECISION},
-                'lat', CAST(acc.lat + s[2 * k] AS DOUBLE) / {PRECISION})))),
+                'lon', CAST(acc.lon + _steps[2 * k + 1] AS DOUBLE) / {PRECISION},
+                'lat', CAST(acc.lat + _steps[2 * k] AS DOUBLE) / {PRECISION})))),
         acc -> acc.out)"""
-    # transform over a one-element array binds the decoded steps to the name s.
-    return F.when(
-        polyline_is_valid(geometry),
-        F.expr(f"transform(array({steps}), s -> {points})[0]"),
     )
+    return stepped.select(*[c for c in cols if c != out], F.when(F.col("_steps").isNotNull(), points).alias(out))

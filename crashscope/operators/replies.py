@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.functions.polyline import polyline_vertices
+from crashscope.functions.polyline import decode_geometry
 
 REQUEST_KEY = ("profile", "o_lon", "o_lat", "d_lon", "d_lat")
 # Text of a finite decimal number: optional sign, digits with an optional
@@ -40,36 +40,50 @@ def chosen_reply(replies: DataFrame, keys: Sequence[str], payload: Sequence[str]
 
 
 def _number_from(v: Column) -> Column:
-    """A JSON number, or a string holding a finite decimal number, as a double."""
+    """A JSON number, or a string holding a decimal number, as a double (may be infinite)."""
     kind = F.schema_of_variant(v)
     as_text = F.try_variant_get(v, "$", "string")
     from_text = F.when(as_text.rlike(DECIMAL_TEXT), as_text.cast("double"))
     numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    value = F.when(kind == "STRING", from_text).when(numeric, F.try_variant_get(v, "$", "double"))
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(finite, value)
-
-
-def place_columns(body: Column) -> list[Column]:
-    """found, lon and lat of a geocoder body: the first element of a JSON array."""
-    v = F.try_parse_json(body)
-    is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-    first = F.when(is_array, F.variant_get(v, "$[0]", "variant"))
-    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    lon = F.when(is_object, _number_from(F.variant_get(first, "$.lon", "variant")))
-    lat = F.when(is_object, _number_from(F.variant_get(first, "$.lat", "variant")))
-    found = lon.isNotNull() & lat.isNotNull()
-    return [
-        found.alias("found"),
-        F.when(found, lon).alias("lon"),
-        F.when(found, lat).alias("lat"),
-    ]
+    return F.when(kind == "STRING", from_text).when(numeric, F.try_variant_get(v, "$", "double"))
+
+
+def _finite(c: str) -> Column:
+    return F.when(~F.isnan(F.col(c)) & (F.abs(F.col(c)) < F.lit(float("inf"))), F.col(c))
+
+
+def parse_places(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """found, lon and lat of the geocoder body column: the first element of a JSON array.
+
+    The body is parsed once into a VARIANT column and each later step reads
+    that column, so no expression re-parses the text.
+    """
+    parsed = df.select(*keep, F.try_parse_json(F.col("body")).alias("v"))
+    first = parsed.select(
+        *keep,
+        F.when(F.schema_of_variant("v").startswith("ARRAY"), F.variant_get("v", "$[0]", "variant")).alias("f"),
+    )
+    fields = first.select(
+        *keep,
+        F.when(F.schema_of_variant("f").startswith("OBJECT"), F.variant_get("f", "$.lon", "variant")).alias("lon_v"),
+        F.when(F.schema_of_variant("f").startswith("OBJECT"), F.variant_get("f", "$.lat", "variant")).alias("lat_v"),
+    )
+    raw = fields.select(*keep, _number_from(F.col("lon_v")).alias("lon"), _number_from(F.col("lat_v")).alias("lat"))
+    numbers = raw.select(*keep, _finite("lon").alias("lon"), _finite("lat").alias("lat"))
+    found = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    return numbers.select(*keep, found.alias("found"), F.when(found, F.col("lon")).alias("lon"), F.when(found, F.col("lat")).alias("lat"))
 
 
 def extract_places(geocode_responses: DataFrame) -> DataFrame:
-    """One row per exact address: found, lon, lat of its chosen reply (plus fetched_at)."""
-    chosen = chosen_reply(geocode_responses, ["address"], ["body", "fetched_at"])
-    return chosen.select("address", *place_columns(F.col("body")), "fetched_at")
+    """One row per exact address: found, lon, lat of its chosen reply (plus fetched_at).
+
+    Every reply is parsed before the latest one is chosen: the parsed values
+    then leave the aggregation as plain columns, so a later filter on them
+    stops there instead of being rewritten into the parsing expressions.
+    """
+    parsed = parse_places(geocode_responses, ["address", "body", "fetched_at"])
+    chosen = chosen_reply(parsed, ["address"], ["body", "fetched_at", "found", "lon", "lat"])
+    return chosen.select("address", "found", "lon", "lat", "fetched_at")
 
 
 def _falsy(v: Column, kind: Column) -> Column:
@@ -85,46 +99,77 @@ def _falsy(v: Column, kind: Column) -> Column:
     )
 
 
-def route_outcome_columns(status_code: Column, body: Column) -> list[Column]:
-    """status, details and geometry of a router reply, first failing check wins."""
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    routes = F.variant_get(v, "$.routes", "variant")
-    kind = F.schema_of_variant(routes)
-    no_routes = routes.isNull() | _falsy(routes, kind)
-    geometry_value = F.variant_get(v, "$.routes[0].geometry", "variant")
-    has_geometry = kind.startswith("ARRAY") & F.coalesce(F.schema_of_variant(geometry_value) == "STRING", F.lit(False))
+def parse_route_replies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """status, details and geometry of each router reply (status_code, body); first failing check wins."""
+    keep = [c for c in keep if c not in ("status_code", "body")]
+    parsed = df.select(*keep, "status_code", "body", F.try_parse_json(F.col("body")).alias("v"))
+    shaped = parsed.select(
+        *keep,
+        "status_code",
+        "body",
+        F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        F.variant_get("v", "$.routes", "variant").alias("routes"),
+        F.variant_get("v", "$.routes[0].geometry", "variant").alias("g"),
+    )
+    typed = shaped.select(
+        *keep, "status_code", "body", "is_object", "routes", "g", F.schema_of_variant("routes").alias("kind")
+    )
+    flags = typed.select(
+        *keep,
+        "status_code",
+        "body",
+        "is_object",
+        (F.col("routes").isNull() | _falsy(F.col("routes"), F.col("kind"))).alias("no_routes"),
+        (
+            F.col("kind").startswith("ARRAY") & F.coalesce(F.schema_of_variant("g") == "STRING", F.lit(False))
+        ).alias("has_geometry"),
+        "g",
+    )
+    failed = F.col("status_code").isNull() | (F.col("status_code") != 200)
     status = (
-        F.when(status_code.isNull() | (status_code != 200), F.lit("routing_failed"))
-        .when(~is_object, F.lit("routing_failed"))
-        .when(no_routes, F.lit("no_route"))
-        .when(~has_geometry, F.lit("routing_failed"))
+        F.when(failed, F.lit("routing_failed"))
+        .when(~F.col("is_object"), F.lit("routing_failed"))
+        .when(F.col("no_routes"), F.lit("no_route"))
+        .when(~F.col("has_geometry"), F.lit("routing_failed"))
         .otherwise(F.lit("ok"))
     )
     details = (
-        F.when(status_code.isNull() | (status_code != 200), F.substring(body, 1, DETAILS_CHARS))
-        .when(~is_object, F.lit(INVALID_ROUTE_REPLY))
-        .when(no_routes, F.lit(None).cast("string"))
-        .when(~has_geometry, F.lit(INVALID_ROUTE_REPLY))
+        F.when(failed, F.substring("body", 1, DETAILS_CHARS))
+        .when(~F.col("is_object"), F.lit(INVALID_ROUTE_REPLY))
+        .when(F.col("no_routes"), F.lit(None).cast("string"))
+        .when(~F.col("has_geometry"), F.lit(INVALID_ROUTE_REPLY))
+    )
+    outcome = flags.select(*keep, "status_code", "body", status.alias("status"), details.alias("details"), "g")
+    return outcome.select(
+        *keep,
+        "status_code",
+        "body",
+        "status",
+        "details",
+        F.when(F.col("status") == "ok", F.variant_get("g", "$", "string")).alias("geometry"),
     )
-    geometry = F.when(status == "ok", F.variant_get(geometry_value, "$", "string"))
-    return [status.alias("status"), details.alias("details"), geometry.alias("geometry")]
 
 
 def extract_routes(route_responses: DataFrame) -> DataFrame:
-    """One row per routing request: status, details and geometry of its chosen reply, plus fetched_at."""
-    chosen = chosen_reply(route_responses, list(REQUEST_KEY), ["status_code", "body", "fetched_at"])
-    return chosen.select(*REQUEST_KEY, *route_outcome_columns(F.col("status_code"), F.col("body")), "fetched_at")
+    """One row per routing request: status, details and geometry of its chosen reply, plus fetched_at.
+
+    As for places, replies are parsed before the latest one is chosen.
+    """
+    keep = [*REQUEST_KEY, "body", "fetched_at", "status_code"]
+    parsed = parse_route_replies(route_responses, keep)
+    chosen = chosen_reply(parsed, list(REQUEST_KEY), ["status_code", "body", "fetched_at", "status", "details", "geometry"])
+    return chosen.select(*REQUEST_KEY, "status", "details", "geometry", "fetched_at")
 
 
 def with_vertices(routes: DataFrame) -> DataFrame:
     """Routes with v, the decoded vertex array of an 'ok' geometry (null otherwise or when invalid)."""
-    return routes.withColumn("v", F.when(F.col("status") == "ok", polyline_vertices("geometry")))
+    ok_geometry = F.when(F.col("status") == "ok", F.col("geometry"))
+    return decode_geometry(routes.withColumn("_g", ok_geometry), "_g", "v").drop("_g")
 
 
 def decode_routes(routes: DataFrame) -> DataFrame:
     """One row per ok route and decoded vertex: request key, seq, lon, lat."""
-    decoded = with_vertices(routes.filter(F.col("status") == "ok")).filter(F.col("v").isNotNull())
+    decoded = with_vertices(routes.filter(F.col("status") == "ok"))
     return decoded.select(*REQUEST_KEY, F.explode("v").alias("p")).select(
         *REQUEST_KEY, F.col("p.seq").alias("seq"), F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")
     )

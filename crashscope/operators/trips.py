@@ -46,8 +46,8 @@ def resolve_endpoints(trips: DataFrame, places: DataFrame) -> DataFrame:
             )
         ).alias("e"),
     ).select(*TRIP_COLUMNS, "e.is_origin", "e.address")
-    found = places.filter(F.col("found")).select("address", "lon", "lat")
-    looked_up = ends.join(found, "address", "left")
+    # lon and lat are null for an address that was not found.
+    looked_up = ends.join(places.select("address", "lon", "lat"), "address", "left")
 
     def pick(is_origin: bool, c: str):
         return F.max(F.when(F.col("is_origin") == F.lit(is_origin), F.col(c)))

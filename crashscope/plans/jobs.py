@@ -17,6 +17,7 @@ from crashscope.operators import layers, replies, summaries, trips
 from crashscope.operators import geometry
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
+from crashscope.plans import explore as exp
 from crashscope.plans import given_routes, route_check as rc
 from crashscope.sources import tables as src
 
@@ -253,3 +254,34 @@ def route_check_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_check_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.route_check_paths(*_replies(spark, data_dir))
+
+
+# ---- explore pages and precomputed site tables ----------------------------
+
+
+def explore_view(spark, data_dir, state=DEFAULT_STATE, years: Years = ALL_YEARS, factors=()) -> DataFrame:
+    return exp.explore(src.read_crashes(spark, data_dir), _view(state, years, factors)).summary
+
+
+def state_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.state_summaries(src.read_crashes(spark, data_dir))
+
+
+def top_factors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.top_factors_by_state(src.read_crashes(spark, data_dir))
+
+
+def top_factors_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.top_factors_all_views(src.read_crashes(spark, data_dir))
+
+
+def view_summaries_all_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.view_summaries_all_ranges(src.read_crashes(spark, data_dir))
+
+
+def clusters_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.clusters_by_state(src.read_crashes(spark, data_dir))
+
+
+def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.map_layers(src.read_crashes(spark, data_dir))
