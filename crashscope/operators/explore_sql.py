@@ -108,3 +108,22 @@ SELECT zoom, cx, cy, count(*) AS points, avg(LATITUDE) AS lat, avg(LONGITUDE) AS
 PROJECT_MERCATOR = f"""
 SELECT crash_id, {MERC_X.format(lon='LONGITUDE')} AS x, {MERC_Y.format(lat='LATITUDE')} AS y
 FROM {DISTINCT_CRASHES} WHERE {VALID_POINT}"""
+
+CRASH_QUALITY_REPORT = f"""WITH d AS {DISTINCT_CRASHES}
+SELECT 'repeated_rows' AS "check", (SELECT count(*) FROM crashes) - (SELECT count(DISTINCT crash_id) FROM crashes) AS rows
+UNION ALL SELECT 'null_state', count(*) FILTER (WHERE STATENAME IS NULL) FROM d
+UNION ALL SELECT 'invalid_coordinates', count(*) FILTER (WHERE NOT coalesce({VALID_POINT}, false)) FROM d
+UNION ALL SELECT 'null_age', count(*) FILTER (WHERE ped_age IS NULL OR isnan(ped_age)) FROM d
+UNION ALL SELECT 'fractional_age', count(*) FILTER (WHERE NOT isnan(ped_age) AND ped_age <> floor(ped_age)) FROM d
+UNION ALL SELECT 'null_label', count(*) FILTER (WHERE factor_label IS NULL) FROM d
+UNION ALL SELECT 'label_outer_space', count(*) FILTER (WHERE regexp_matches(factor_label,
+    '^[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]|[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]$')) FROM d
+UNION ALL SELECT 'unknown_colour', count(*) FILTER (WHERE factor_color IS NULL
+    OR lower(factor_color) NOT IN ('#c53030', '#dd6b20', '#6b46c1', '#2c5282', '#2f855a', '#718096')) FROM d
+UNION ALL SELECT 'empty_narrative', count(*) FILTER (WHERE narrative IS NULL OR narrative = '') FROM d"""
+
+LOAD_CRASH_SNAPSHOT = f"""
+SELECT crash_id, STATENAME, YEAR, LATITUDE, LONGITUDE,
+       CASE WHEN ped_age IS NULL OR isnan(ped_age) THEN NULL ELSE CAST(ped_age AS BIGINT) END AS ped_age,
+       factor_label, factor_color, narrative, crash_time
+FROM {DISTINCT_CRASHES}"""

@@ -164,7 +164,12 @@ def extract_routes(route_responses: DataFrame) -> DataFrame:
 def with_vertices(routes: DataFrame) -> DataFrame:
     """Routes with v, the decoded vertex array of an 'ok' geometry (null otherwise or when invalid)."""
     ok_geometry = F.when(F.col("status") == "ok", F.col("geometry"))
-    return decode_geometry(routes.withColumn("_g", ok_geometry), "_g", "v").drop("_g")
+    decoded = decode_geometry(routes.withColumn("_g", ok_geometry), "_g", "v").drop("_g")
+    # Filters on v or on columns derived from it would otherwise be rewritten
+    # into the decoding expressions and decode every geometry again; a
+    # generator over a one-element array ends the decoding step for them.
+    cols = [c for c in decoded.columns if c != "v"]
+    return decoded.select(*cols, F.explode(F.array(F.col("v"))).alias("v"))
 
 
 def decode_routes(routes: DataFrame) -> DataFrame:
@@ -173,3 +178,34 @@ def decode_routes(routes: DataFrame) -> DataFrame:
     return decoded.select(*REQUEST_KEY, F.explode("v").alias("p")).select(
         *REQUEST_KEY, F.col("p.seq").alias("seq"), F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")
     )
+
+
+def route_reply_split(route_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable vertices, quarantine) of the stored router replies.
+
+    A request is usable when its chosen reply is 'ok' with a valid geometry of
+    at least two vertices; its vertices form the first table. Every other
+    request goes to the quarantine with its status and details, a bad or
+    one-vertex geometry as 'routing_failed' / 'invalid route reply'.
+    """
+    routes = with_vertices(extract_routes(route_responses))
+    usable = F.col("status") == "ok"
+    enough = F.coalesce(F.size("v") >= 2, F.lit(False))
+    marked = routes.select(
+        *REQUEST_KEY,
+        "v",
+        F.when(usable & ~enough, F.lit("routing_failed")).otherwise(F.col("status")).alias("status"),
+        F.when(usable & ~enough, F.lit(INVALID_ROUTE_REPLY)).otherwise(F.col("details")).alias("details"),
+    )
+    vertices = marked.filter(F.col("status") == "ok").select(*REQUEST_KEY, F.explode("v").alias("p")).select(
+        *REQUEST_KEY, "p.seq", "p.lon", "p.lat"
+    )
+    quarantine = marked.filter(F.col("status") != "ok").select(*REQUEST_KEY, "status", "details")
+    return vertices, quarantine
+
+
+def write_route_replies(route_responses: DataFrame, out_dir: str) -> None:
+    """Write the usable vertex table and the quarantine; a rerun rewrites both identically."""
+    vertices, quarantine = route_reply_split(route_responses)
+    vertices.write.mode("overwrite").parquet(f"{out_dir}/route_vertices")
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")

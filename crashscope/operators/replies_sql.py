@@ -140,3 +140,26 @@ WHERE e.o_lon IS NOT NULL AND e.o_lat IS NOT NULL AND e.d_lon IS NOT NULL AND e.
 TRIP_STATUS = f"{OUTCOMES} SELECT trip_id, status, error, details FROM outcomes"
 
 TRIP_STATUS_COUNTS = f"{OUTCOMES} SELECT status, count(*) AS trips FROM outcomes GROUP BY status"
+
+GEOCODE_FAILURES = f"""WITH {PLACES},
+t AS (SELECT DISTINCT ON (trip_id) * FROM trips),
+needed AS (
+  SELECT trip_id, unnest([origin, destination]) AS address FROM t
+  WHERE NOT ({BLANK.format(c='origin')} OR {BLANK.format(c='destination')}))
+SELECT n.address, CASE WHEN bool_or(p.found IS NULL) THEN 'no_reply' ELSE 'not_found' END AS reason,
+       count(DISTINCT n.trip_id) AS trips
+FROM needed n LEFT JOIN places p USING (address)
+WHERE NOT coalesce(p.found, false)
+GROUP BY n.address"""
+
+PENDING_ROUTE_REQUESTS = f"""WITH {PLACES}, {TRIPS}
+SELECT {REQUEST_KEY}, count(DISTINCT trip_id) AS trips
+FROM ends e
+WHERE NOT is_blank AND o_lon IS NOT NULL AND o_lat IS NOT NULL AND d_lon IS NOT NULL AND d_lat IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM route_responses r WHERE r.profile = e.profile AND r.o_lon = e.o_lon
+                  AND r.o_lat = e.o_lat AND r.d_lon = e.d_lon AND r.d_lat = e.d_lat)
+GROUP BY {REQUEST_KEY}"""
+
+INGEST_ROUTE_REPLIES = f"""WITH {ROUTES}, {DECODED}
+SELECT d.{REQUEST_KEY.replace(', ', ', d.')}, d.seq, d.lon, d.lat
+FROM decoded d JOIN vcount v USING ({REQUEST_KEY}) WHERE v.n >= 2"""

@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashscope.operators import filters as flt
-from crashscope.operators import layers, replies, summaries, trips
+from crashscope.operators import layers, quality, replies, summaries, trips
 from crashscope.operators import geometry
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
 from crashscope.plans import explore as exp
-from crashscope.plans import given_routes, route_check as rc
+from crashscope.plans import given_routes, publish as pub, route_check as rc
 from crashscope.sources import tables as src
 
 Years = tuple[int, int]
@@ -285,3 +285,29 @@ def clusters_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.map_layers(src.read_crashes(spark, data_dir))
+
+
+# ---- data quality, publishing and re-fetch backlogs -------------------------
+
+
+def crash_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.crash_quality_report(src.read_table(spark, data_dir, src.CRASHES))
+
+
+def load_crash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned crash table that publish_crash_snapshot writes."""
+    return pub.clean_crash_snapshot(src.read_table(spark, data_dir, src.CRASHES))
+
+
+def geocode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.geocode_failures(src.read_trips(spark, data_dir), src.read_geocode_responses(spark, data_dir))
+
+
+def pending_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.pending_route_requests(*_replies(spark, data_dir))
+
+
+def ingest_route_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable vertex table; write_route_replies also writes the quarantine."""
+    vertices, _ = replies.route_reply_split(src.read_route_responses(spark, data_dir))
+    return vertices
