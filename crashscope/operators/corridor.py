@@ -27,6 +27,7 @@ too and needs no further shuffle after a shuffled join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +67,34 @@ def distance_to_segment(px: Column, py: Column) -> Column:
     return F.hypot(px - F.col("x1") - t * dx, py - F.col("y1") - t * dy)
 
 
+def polygon_test(px: Column, py: Column, distance: Column, r: Column, chords_per_quarter: int) -> Column:
+    """Whether a point within the radius of a segment is also inside its polygonal buffer.
+
+    Along the segment the buffer edge is straight and exact. Around an end
+    point the round part is drawn with chords whose corners lie on the circle,
+    4 * chords_per_quarter around the full turn, the first corner on the
+    segment's normal. A point whose nearest segment point is an end point is
+    inside when its distance projected on the normal of its chord is below
+    r * cos(half the chord angle); the chords cut off at most
+    r * (1 - cos(pi / (4 * chords_per_quarter))) of the radius.
+    """
+    dx = F.col("x2") - F.col("x1")
+    dy = F.col("y2") - F.col("y1")
+    len2 = dx * dx + dy * dy
+    along = (px - F.col("x1")) * dx + (py - F.col("y1")) * dy
+    at_start = (len2 == 0) | (along <= 0)
+    at_end = ~at_start & (along >= len2)
+    ex = F.when(at_start, F.col("x1")).otherwise(F.col("x2"))
+    ey = F.when(at_start, F.col("y1")).otherwise(F.col("y2"))
+    step = math.pi / (2 * chords_per_quarter)
+    normal = F.atan2(dy, dx) + F.lit(math.pi / 2)
+    angle = F.atan2(py - ey, px - ex)
+    offset = F.pmod(angle - normal, F.lit(2 * math.pi))
+    middle = normal + (F.floor(offset / step) + 0.5) * step
+    on_chord = distance * F.cos(angle - middle) < r * F.lit(math.cos(step / 2))
+    return ~(at_start | at_end) | on_chord
+
+
 def _cells_of_box(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell: float) -> Column:
     fx0, fx1 = F.floor(min_x / cell), F.floor(max_x / cell)
     fy0, fy1 = F.floor(min_y / cell), F.floor(max_y / cell)
@@ -126,12 +155,15 @@ def corridor_hits(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
     with_distance: bool = False,
+    chords_per_quarter: int | None = None,
 ) -> DataFrame:
     """One row per (route keys, crash_id) with the crash strictly inside the corridor.
 
     points: crash_id, x, y and the ``carry`` columns (repeated crash rows allowed).
     segments: the route keys, x1, y1, x2, y2 and the radius column.
     with_distance adds ``distance``, the crash's distance to the nearest segment.
+    chords_per_quarter draws the round ends and corners as polygons with that
+    many chords per quarter circle instead of exact arcs (see polygon_test).
     """
     keys = list(keys)
     seg_cols = [*keys, radius, "x1", "y1", "x2", "y2"]
@@ -151,6 +183,8 @@ def corridor_hits(
 
     measured = pairs.withColumn("distance", distance_to_segment(F.col("x"), F.col("y")))
     inside = measured.filter(F.col("distance") < F.col(radius))
+    if chords_per_quarter:
+        inside = inside.filter(polygon_test(F.col("x"), F.col("y"), F.col("distance"), F.col(radius), chords_per_quarter))
     # Duplicates of a pair share the crash's cell (and salt): grouping on them
     # as well keeps the shuffled join's partitioning.
     aggs = [F.any_value(c).alias(c) for c in carry]

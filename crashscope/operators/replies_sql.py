@@ -163,3 +163,7 @@ GROUP BY {REQUEST_KEY}"""
 INGEST_ROUTE_REPLIES = f"""WITH {ROUTES}, {DECODED}
 SELECT d.{REQUEST_KEY.replace(', ', ', d.')}, d.seq, d.lon, d.lat
 FROM decoded d JOIN vcount v USING ({REQUEST_KEY}) WHERE v.n >= 2"""
+
+MERGE_GEOCODE_CACHE = f"WITH {PLACES} SELECT address, found, lon, lat, fetched_at FROM places"
+
+MERGE_ROUTE_CACHE = f"WITH {ROUTES} SELECT {REQUEST_KEY}, status, details, geometry, fetched_at FROM routes"

@@ -37,6 +37,22 @@ def corridor_join(route_vertices: DataFrame, trips: DataFrame, crashes: DataFram
     return corridor_hits(points, radius_segments(route_vertices, trips), ["trip_id"], "buffer_m", carry=carry)
 
 
+# Round parts of the buffer polygon: chords per quarter circle.
+BUFFER_CHORDS_PER_QUARTER = 16
+
+
+def corridor_join_buffer_polygon(route_vertices: DataFrame, trips: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Corridor hits with round ends and corners drawn as polygons of 16 chords per quarter circle.
+
+    Matches a polygonal buffer of the route: pairs can differ from the exact
+    corridor only for crashes within 0.12% of the radius from its edge.
+    """
+    points = crash_points(crashes)
+    return corridor_hits(
+        points, radius_segments(route_vertices, trips), ["trip_id"], "buffer_m", chords_per_quarter=BUFFER_CHORDS_PER_QUARTER
+    )
+
+
 def corridor_candidates(route_vertices: DataFrame, trips: DataFrame, crashes: DataFrame) -> DataFrame:
     """(trip_id, seq, crash_id) for each crash inside a segment's padded box."""
     return candidate_pairs(crash_points(crashes), radius_segments(route_vertices, trips), ["trip_id"], "buffer_m")

@@ -18,7 +18,7 @@ from crashscope.operators import geometry
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
 from crashscope.plans import explore as exp
-from crashscope.plans import given_routes, publish as pub, route_check as rc
+from crashscope.plans import caches, given_routes, publish as pub, route_check as rc
 from crashscope.sources import tables as src
 
 Years = tuple[int, int]
@@ -146,6 +146,10 @@ def corridor_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return given_routes.corridor_join(*_given(spark, data_dir))
 
 
+def corridor_join_buffer_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return given_routes.corridor_join_buffer_polygon(*_given(spark, data_dir))
+
+
 def corridor_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return given_routes.corridor_crashes(*_given(spark, data_dir))
 
@@ -311,3 +315,44 @@ def ingest_route_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable vertex table; write_route_replies also writes the quarantine."""
     vertices, _ = replies.route_reply_split(src.read_route_responses(spark, data_dir))
     return vertices
+
+
+# ---- reply caches -----------------------------------------------------------
+
+
+def merge_geocode_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored geocoder replies month by month into a cache, then read it."""
+    root = caches.work_root(spark, "geocode_cache")
+    for batch in caches.monthly_batches(src.read_geocode_responses(spark, data_dir)):
+        caches.merge_geocode_batch(batch, root)
+    return caches.read_geocode_cache(spark, root)
+
+
+def merge_route_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored router replies month by month into a cache, then read it."""
+    root = caches.work_root(spark, "route_cache")
+    for batch in caches.monthly_batches(src.read_route_responses(spark, data_dir)):
+        caches.merge_route_batch(batch, root)
+    return caches.read_route_cache(spark, root)
+
+
+# ---- streaming ----------------------------------------------------------------
+
+
+def route_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the trips table as a stream until it is drained, then read the answers."""
+    from crashscope.streaming import route_check_stream as stream
+
+    root = caches.work_root(spark, "route_check_stream")
+    trips_stream = stream.trip_stream(spark, data_dir, file_pattern=f"{src.TRIPS}.parquet")
+    query = stream.start_route_check_stream(
+        trips_stream,
+        src.read_crashes(spark, data_dir),
+        src.read_geocode_responses(spark, data_dir),
+        src.read_route_responses(spark, data_dir),
+        out_dir=f"{root}/out",
+        checkpoint_dir=f"{root}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return stream.read_answers(spark, f"{root}/out")
