@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashscope.operators import filters as flt
-from crashscope.operators import layers, quality, replies, summaries, trips
+from crashscope.operators import greedy_clusters, layers, quality, replies, summaries, trips
 from crashscope.operators import geometry
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
@@ -98,6 +98,10 @@ def cluster_points(spark, data_dir, state=DEFAULT_STATE, years: Years = ALL_YEAR
     return layers.cluster_points(src.read_crashes(spark, data_dir), _view(state, years, factors), zooms)
 
 
+def greedy_marker_clusters(spark, data_dir, state=DEFAULT_STATE, years: Years = ALL_YEARS, factors=()) -> DataFrame:
+    return greedy_clusters.greedy_marker_clusters(src.read_crashes(spark, data_dir), _view(state, years, factors))
+
+
 def state_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.state_year_counts(src.read_crashes(spark, data_dir))
 
