@@ -5,11 +5,13 @@ Each constant is a complete query over views named after the tables
 2016 to 2024, no factor filter.
 """
 
+# DuckDB's isnan() can miss a NaN read from Parquet after a filter, so a value
+# is taken as not NaN when it is finite or infinite.
 # One row per crash_id; repeated rows are identical copies.
 DISTINCT_CRASHES = "(SELECT DISTINCT ON (crash_id) * FROM crashes)"
 DEFAULT_VIEW = "STATENAME = 'Alabama' AND YEAR BETWEEN 2016 AND 2024"
 VALID_POINT = (
-    "LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND NOT isnan(LATITUDE) AND NOT isnan(LONGITUDE) "
+    "LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND (isfinite(LATITUDE) OR isinf(LATITUDE)) AND (isfinite(LONGITUDE) OR isinf(LONGITUDE)) "
     "AND abs(LATITUDE) < 90 AND abs(LONGITUDE) <= 180"
 )
 MERC_X = "6378137.0 * radians({lon})"
@@ -36,8 +38,8 @@ def escaped(col: str) -> str:
 VIEW_COUNT = f"SELECT count(DISTINCT crash_id) AS deaths FROM crashes WHERE {DEFAULT_VIEW}"
 
 VIEW_CENTER = f"""
-SELECT avg(CASE WHEN NOT isnan(LATITUDE) THEN LATITUDE END) AS center_lat,
-       avg(CASE WHEN NOT isnan(LONGITUDE) THEN LONGITUDE END) AS center_lon
+SELECT avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END) AS center_lat,
+       avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END) AS center_lon
 FROM {DISTINCT_CRASHES} WHERE {DEFAULT_VIEW}"""
 
 DETAIL_LEVEL = f"""
@@ -76,7 +78,7 @@ SELECT crash_id, STATENAME, YEAR, LATITUDE, LONGITUDE FROM {DISTINCT_CRASHES} WH
 POINT_COORDINATES = f"SELECT crash_id, LATITUDE, LONGITUDE FROM {DISTINCT_CRASHES} WHERE {DEFAULT_VIEW}"
 
 NORMALIZE_AGE = f"""
-SELECT crash_id, CASE WHEN ped_age IS NULL OR isnan(ped_age) THEN NULL ELSE CAST(ped_age AS BIGINT) END AS ped_age
+SELECT crash_id, CASE WHEN ped_age IS NULL OR NOT (isfinite(ped_age) OR isinf(ped_age)) THEN NULL ELSE CAST(ped_age AS BIGINT) END AS ped_age
 FROM {DISTINCT_CRASHES}"""
 
 STATE_YEAR_COUNTS = "SELECT STATENAME, YEAR, count(DISTINCT crash_id) AS deaths FROM crashes GROUP BY STATENAME, YEAR"
@@ -113,8 +115,8 @@ CRASH_QUALITY_REPORT = f"""WITH d AS {DISTINCT_CRASHES}
 SELECT 'repeated_rows' AS "check", (SELECT count(*) FROM crashes) - (SELECT count(DISTINCT crash_id) FROM crashes) AS rows
 UNION ALL SELECT 'null_state', count(*) FILTER (WHERE STATENAME IS NULL) FROM d
 UNION ALL SELECT 'invalid_coordinates', count(*) FILTER (WHERE NOT coalesce({VALID_POINT}, false)) FROM d
-UNION ALL SELECT 'null_age', count(*) FILTER (WHERE ped_age IS NULL OR isnan(ped_age)) FROM d
-UNION ALL SELECT 'fractional_age', count(*) FILTER (WHERE NOT isnan(ped_age) AND ped_age <> floor(ped_age)) FROM d
+UNION ALL SELECT 'null_age', count(*) FILTER (WHERE ped_age IS NULL OR NOT (isfinite(ped_age) OR isinf(ped_age))) FROM d
+UNION ALL SELECT 'fractional_age', count(*) FILTER (WHERE (isfinite(ped_age) OR isinf(ped_age)) AND ped_age <> floor(ped_age)) FROM d
 UNION ALL SELECT 'null_label', count(*) FILTER (WHERE factor_label IS NULL) FROM d
 UNION ALL SELECT 'label_outer_space', count(*) FILTER (WHERE regexp_matches(factor_label,
     '^[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]|[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]$')) FROM d
@@ -124,6 +126,6 @@ UNION ALL SELECT 'empty_narrative', count(*) FILTER (WHERE narrative IS NULL OR
 
 LOAD_CRASH_SNAPSHOT = f"""
 SELECT crash_id, STATENAME, YEAR, LATITUDE, LONGITUDE,
-       CASE WHEN ped_age IS NULL OR isnan(ped_age) THEN NULL ELSE CAST(ped_age AS BIGINT) END AS ped_age,
+       CASE WHEN ped_age IS NULL OR NOT (isfinite(ped_age) OR isinf(ped_age)) THEN NULL ELSE CAST(ped_age AS BIGINT) END AS ped_age,
        factor_label, factor_color, narrative, crash_time
 FROM {DISTINCT_CRASHES}"""
