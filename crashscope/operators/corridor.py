@@ -166,7 +166,7 @@ def corridor_hits(
     many chords per quarter circle instead of exact arcs (see polygon_test).
     """
     keys = list(keys)
-    seg_cols = [*keys, radius, "x1", "y1", "x2", "y2"]
+    seg_cols = list(dict.fromkeys([*keys, radius, "x1", "y1", "x2", "y2"]))
     seg_cells = corridor_cells(segments.select(*seg_cols), radius, cell).select(
         *seg_cols, F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")
     )
@@ -221,9 +221,8 @@ def _salt(pts: DataFrame, seg_cells: DataFrame, rows_per_task: int) -> tuple[Dat
 def corridor_candidates(points: DataFrame, segments: DataFrame, keys: Sequence[str], radius: str = "buffer_m", cell: float = DEFAULT_CELL) -> DataFrame:
     """Pairs of segment and crash whose point lies in the segment's padded box, ends included."""
     keys = list(keys)
-    seg = box_cells(segments.select(*keys, "seq", radius, "x1", "y1", "x2", "y2"), radius, cell).select(
-        *keys, "seq", radius, "x1", "y1", "x2", "y2", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")
-    )
+    cols = list(dict.fromkeys([*keys, "seq", radius, "x1", "y1", "x2", "y2"]))
+    seg = box_cells(segments.select(*cols), radius, cell).select(*cols, F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
     seg = materialize(seg)
     pts = _point_cells(points.select("crash_id", "x", "y"), cell)
     if rows_at_most(seg, MAX_BROADCAST_ROWS):

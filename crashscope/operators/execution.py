@@ -3,12 +3,16 @@
 A side of a join is broadcast only after its row count has been measured
 against a limit. When the session names a checkpoint folder
 (spark.checkpoint.dir, a shared folder on a cluster), the measured table is
-checkpointed first: counting it then reads the stored copy, the join reuses
-it, and the lineage is cut so a lost executor never recomputes it.
+first written there as Parquet and read back: it is computed once, counting it
+reads the stored copy, later joins reuse it, and the lineage is cut so a lost
+executor never recomputes it. (DataFrame.checkpoint would compute an
+unpersisted input twice: once for its job and once to write the files.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -17,10 +21,16 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint into the session's checkpoint folder when one is set."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    return df
+    """Store df as a Parquet table in the session's checkpoint folder and read it back.
+
+    Without a checkpoint folder df is returned as it is.
+    """
+    base = checkpoint_dir(df)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/crashscope-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def rows_at_most(df: DataFrame, limit: int) -> bool:

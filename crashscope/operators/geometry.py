@@ -27,9 +27,13 @@ def distinct_vertices(route_vertices: DataFrame) -> DataFrame:
 
 
 def route_paths(route_vertices: DataFrame) -> DataFrame:
-    """One row per trip: its path as {lon, lat} and {lat, lon} lists in seq order, and start."""
-    grouped = distinct_vertices(route_vertices).groupBy("trip_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "lon", "lat"))).alias("v")
+    """One row per trip: its path as {lon, lat} and {lat, lon} lists in seq order, and start.
+
+    Repeated (trip_id, seq) rows are identical, so array_distinct removes them
+    inside the one grouping by trip.
+    """
+    grouped = route_vertices.groupBy("trip_id").agg(
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("seq", "lon", "lat")))).alias("v")
     )
     return path_columns(grouped, "v", ["trip_id"])
 
@@ -53,20 +57,23 @@ def route_segments(route_vertices: DataFrame) -> DataFrame:
     seq is the first vertex's seq; the next vertex is the next higher seq, so
     gaps do not matter. A one-vertex route has no segment; zero-length
     segments from repeated coordinates are kept.
+
+    Repeated (trip_id, seq) rows are identical and sort next to each other, so
+    the pair a repeat forms with its twin (same seq) is dropped; the window is
+    the only shuffle.
     """
     w = Window.partitionBy("trip_id").orderBy("seq")
-    projected = distinct_vertices(route_vertices).select(
-        "trip_id", "seq", mercator_x("lon").alias("x"), mercator_y("lat").alias("y")
-    )
+    projected = route_vertices.select("trip_id", "seq", mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
     nxt = projected.select(
         "trip_id",
         "seq",
         F.col("x").alias("x1"),
         F.col("y").alias("y1"),
+        F.lead("seq").over(w).alias("seq2"),
         F.lead("x").over(w).alias("x2"),
         F.lead("y").over(w).alias("y2"),
     )
-    return nxt.filter(F.col("x2").isNotNull())
+    return nxt.filter(F.col("seq2").isNotNull() & (F.col("seq2") != F.col("seq"))).drop("seq2")
 
 
 def segments_from_paths(paths: DataFrame, vertices: str, keys: Sequence[str]) -> DataFrame:

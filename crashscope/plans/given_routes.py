@@ -102,6 +102,21 @@ def factor_counts_of_hits(hits: DataFrame, keys: Sequence[str] = ("trip_id",)) -
     return labelled.groupBy(*keys, "factor_label").agg(F.count("*").alias("deaths"))
 
 
+def hit_totals(hits: DataFrame, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
+    """Per route: hits (all of them) and the dominant label with ties to the first label.
+
+    One aggregation by (route, label) feeds both numbers, so the hits are
+    computed once even though the total also counts unlabelled hits.
+    """
+    per_label = hits.groupBy(*keys, "factor_label").agg(F.count("*").alias("n"))
+    labelled = F.col("factor_label").isNotNull()
+    order = F.when(labelled, F.struct((-F.col("n")).alias("d"), F.col("factor_label")))
+    return per_label.groupBy(*keys).agg(
+        F.sum("n").alias("hits"),
+        F.min_by(F.when(labelled, F.col("factor_label")), order).alias("dominant_factor"),
+    )
+
+
 def dominant_of_counts(counts: DataFrame, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
     """The label with most hits per route, ties to the label first in code-point order."""
     best = counts.groupBy(*keys).agg(
@@ -157,15 +172,14 @@ def route_headline(deaths, buffer_m, distance_km):
 def given_route_check(route_vertices: DataFrame, trips: DataFrame, crashes: DataFrame) -> DataFrame:
     """Per supplied route: status, length, deaths, dominant factor and headline."""
     radius = trip_radius(trips)
-    vertex_counts = route_vertices.groupBy("trip_id").agg(F.count_distinct("seq").alias("n"))
-    base = vertex_counts.join(radius, "trip_id")
+    base = route_vertices.select("trip_id").distinct().join(radius, "trip_id")
     segments = route_segments(route_vertices).join(radius, "trip_id")
     lengths = route_length(segments)
     hits = corridor_hits(crash_points(crashes, "factor_label"), segments, ["trip_id"], "buffer_m", carry=["factor_label"])
-    counts = hits.groupBy("trip_id").agg(F.count("*").alias("hits"))
-    dominant = dominant_of_counts(factor_counts_of_hits(hits)).select("trip_id", "dominant_factor")
-    ok = F.col("n") >= 2
-    joined = base.join(lengths, "trip_id", "left").join(counts, "trip_id", "left").join(dominant, "trip_id", "left")
+    totals = hit_totals(hits)
+    # A route is ok when it has a segment, that is two distinct vertices.
+    ok = F.col("distance_km").isNotNull()
+    joined = base.join(lengths, "trip_id", "left").join(totals, "trip_id", "left")
     deaths = F.when(ok, F.coalesce(F.col("hits"), F.lit(0))).cast("bigint")
     return joined.select(
         "trip_id",

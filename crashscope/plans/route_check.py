@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import round_half_even_1
 from crashscope.operators.corridor import corridor_hits, crash_points
+from crashscope.operators.execution import materialize
 from crashscope.operators.geometry import path_columns, segments_from_paths
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 from crashscope.operators.replies import REQUEST_KEY
 from crashscope.operators.trips import trip_outcomes
-from crashscope.plans.given_routes import dominant_of_counts, factor_counts_of_hits, hit_records, ordered_hits, route_headline
+from crashscope.plans.given_routes import factor_counts_of_hits, hit_records, hit_totals, ordered_hits, route_headline
 
 UNIT_KEY = (*REQUEST_KEY, "buffer_m")
 SUMMARY_COLUMNS = ("trip_id", "status", "error", "details", "distance_km", "deaths", "dominant_factor", "headline")
@@ -63,7 +64,8 @@ def path_length_km(vertices: str = "v"):
 def route_check_tables(
     crashes: DataFrame, trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame
 ) -> RouteCheck:
-    outcomes = trip_outcomes(trips, geocode_responses, route_responses)
+    # One row per trip, used by the corridor side and by the summary: stored once.
+    outcomes = materialize(trip_outcomes(trips, geocode_responses, route_responses))
     ok_trips = outcomes.filter(F.col("status") == "ok").select("trip_id", *UNIT_KEY, "v")
     units = ok_trips.select(*UNIT_KEY, "v").dropDuplicates(list(UNIT_KEY))
     segments = segments_from_paths(units, "v", list(UNIT_KEY))
@@ -72,14 +74,9 @@ def route_check_tables(
     )
     hits = ok_trips.select("trip_id", *UNIT_KEY).join(unit_hits, list(UNIT_KEY)).select("trip_id", "crash_id", "factor_label")
 
-    counts = hits.groupBy("trip_id").agg(F.count("*").alias("hits"))
-    dominant = dominant_of_counts(factor_counts_of_hits(hits)).select("trip_id", "dominant_factor")
+    totals = hit_totals(hits)
     ok = F.col("status") == "ok"
-    joined = (
-        outcomes.withColumn("distance_km", path_length_km("v"))
-        .join(counts, "trip_id", "left")
-        .join(dominant, "trip_id", "left")
-    )
+    joined = outcomes.withColumn("distance_km", path_length_km("v")).join(totals, "trip_id", "left")
     deaths = F.when(ok, F.coalesce(F.col("hits"), F.lit(0))).cast("bigint")
     summary = joined.select(
         "trip_id",
@@ -117,7 +114,8 @@ def route_check_markers(crashes, trips, geocode_responses, route_responses) -> D
 
 def route_check_paths(trips, geocode_responses, route_responses) -> DataFrame:
     """The decoded path of every ok trip in both axis orders, with its start point."""
-    outcomes = trip_outcomes(trips, geocode_responses, route_responses)
+    # One row per trip, used by the corridor side and by the summary: stored once.
+    outcomes = materialize(trip_outcomes(trips, geocode_responses, route_responses))
     ok_trips = outcomes.filter(F.col("status") == "ok").select("trip_id", "v")
     return path_columns(ok_trips, "v", ["trip_id"])
 
