@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashscope.functions.text import one_decimal_text
 from crashscope.operators.corridor import corridor_candidates as candidate_pairs
 from crashscope.operators.corridor import corridor_hits, crash_points
+from crashscope.operators.execution import materialize, rows_at_most
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 
@@ -58,9 +59,22 @@ def corridor_candidates(route_vertices: DataFrame, trips: DataFrame, crashes: Da
     return candidate_pairs(crash_points(crashes), radius_segments(route_vertices, trips), ["trip_id"], "buffer_m")
 
 
-def hit_records(hits: DataFrame, crashes: DataFrame) -> DataFrame:
-    """Hits with every column of their crash; only hit crashes are read in full."""
+# Distinct hit crash_ids broadcast to the crash scan at most.
+MAX_BROADCAST_HIT_IDS = 2_000_000
+
+
+def hit_records(hits: DataFrame, crashes: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_HIT_IDS) -> DataFrame:
+    """Hits with every column of their crash; only hit crashes are read in full.
+
+    The hits are stored first (when a checkpoint folder is set) and their
+    distinct crash_ids counted: up to max_broadcast_ids they are broadcast to a
+    semi join, so the wide crash table is filtered where it is read and never
+    shuffled whole; beyond that both sides are shuffled on crash_id.
+    """
+    hits = materialize(hits)
     ids = hits.select("crash_id").distinct()
+    if rows_at_most(ids, max_broadcast_ids):
+        ids = F.broadcast(ids)
     records = crashes.join(ids, "crash_id", "left_semi").dropDuplicates(["crash_id"])
     return hits.join(records, "crash_id")
 

@@ -18,14 +18,17 @@ def test_snapshot_publish_is_whole_and_repeatable(spark, sf0001, scratch):
     crashes = src.read_table(spark, sf0001, "crashes")
     root = os.path.join(scratch, "crashes")
     publish.publish_crash_snapshot(crashes, root)
-    first = rows_of(publish.read_published(spark, root))
+    first = rows_of(publish.read_crash_table(spark, root))
     assert len(first) == crashes.select("crash_id").distinct().count()
     # A write that stops before its manifest row is never seen by readers.
     crashes.limit(3).write.parquet(os.path.join(root, "versions", "unfinished"))
-    assert rows_of(publish.read_published(spark, root)) == first
+    assert rows_of(publish.read_crash_table(spark, root)) == first
     publish.publish_crash_snapshot(crashes, root)
-    assert rows_of(publish.read_published(spark, root)) == first
-    assert dict(publish.read_published(spark, root).dtypes)["ped_age"] == "bigint"
+    table = publish.read_crash_table(spark, root)
+    assert rows_of(table) == first
+    assert table.columns[:3] == ["crash_id", "STATENAME", "YEAR"]
+    assert dict(table.dtypes)["ped_age"] == "bigint"
+    assert dict(table.dtypes)["YEAR"] == "int"
 
 
 def test_snapshot_rejects_bad_input(spark, sf0001, scratch):
