@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,10 @@ ROUTE_FIELDS = ("status_code", "body", "fetched_at", "status", "details", "geome
 
 
 def work_root(spark: SparkSession, name: str) -> str:
-    """A folder for job state: under spark.checkpoint.dir, or a new local folder in local mode."""
+    """A new folder for one run's state: under spark.checkpoint.dir, or a local folder in local mode."""
     base = spark.sparkContext.getCheckpointDir()
     if base:
-        return f"{base.rstrip('/')}/{name}"
+        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     if spark.sparkContext.master.startswith("local"):
         return os.path.join(tempfile.mkdtemp(prefix="crashscope-"), name)
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
