@@ -260,6 +260,14 @@ def route_check_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.route_check_markers(*_route_inputs(spark, data_dir))
 
 
+def route_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.route_hotspots(*_route_inputs(spark, data_dir))
+
+
+def route_risk_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.route_risk_by_profile(*_route_inputs(spark, data_dir))
+
+
 def route_check_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.route_check_paths(*_replies(spark, data_dir))
 

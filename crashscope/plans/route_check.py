@@ -125,3 +125,31 @@ def write_route_check(rc: RouteCheck, crashes: DataFrame, out_dir: str, mode: st
     rc.summary.write.mode(mode).parquet(f"{out_dir}/summary")
     rc.hit_table(crashes).write.mode(mode).parquet(f"{out_dir}/hits")
     rc.paths().write.mode(mode).parquet(f"{out_dir}/paths")
+
+
+def route_hotspots(crashes, trips, geocode_responses, route_responses) -> DataFrame:
+    """Crashes inside the corridors of routed trips, with how many distinct trips pass each one.
+
+    Places that many requested routes pass are where a countermeasure reaches
+    the most people; the label and position come from the crash record.
+    """
+    rc = route_check_tables(crashes, trips, geocode_responses, route_responses)
+    passing = rc.hits.groupBy("crash_id").agg(F.count("*").alias("trips"))
+    details = crashes.select("crash_id", "LATITUDE", "LONGITUDE", "factor_label").dropDuplicates(["crash_id"])
+    return passing.join(details, "crash_id").select(
+        "crash_id", "trips", F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lon"), "factor_label"
+    )
+
+
+def route_risk_by_profile(crashes, trips, geocode_responses, route_responses) -> DataFrame:
+    """Routed trips, projected km, corridor deaths and deaths per km by profile and corridor radius."""
+    rc = route_check_tables(crashes, trips, geocode_responses, route_responses)
+    ok = rc.summary.filter(F.col("status") == "ok").join(
+        rc.outcomes.select("trip_id", "profile", "buffer_m"), "trip_id"
+    )
+    agg = ok.groupBy("profile", "buffer_m").agg(
+        F.count("*").alias("trips"),
+        F.sum("distance_km").alias("km"),
+        F.sum("deaths").alias("deaths"),
+    )
+    return agg.withColumn("deaths_per_km", F.when(F.col("km") > 0, F.col("deaths") / F.col("km")))

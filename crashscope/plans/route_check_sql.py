@@ -52,3 +52,15 @@ SELECT o.trip_id,
        arg_min(d.lon, d.seq) AS start_lon, arg_min(d.lat, d.seq) AS start_lat,
        CAST(count(*) AS INTEGER) AS n_vertices
 FROM outcomes o JOIN decoded d USING ({REQUEST_KEY}) WHERE o.status = 'ok' GROUP BY o.trip_id"""
+
+ROUTE_HOTSPOTS = f"""{CHECKED}
+SELECT h.crash_id, count(*) AS trips, c.LATITUDE AS lat, c.LONGITUDE AS lon, c.factor_label
+FROM hits h JOIN {DISTINCT_CRASHES} c USING (crash_id)
+GROUP BY h.crash_id, c.LATITUDE, c.LONGITUDE, c.factor_label"""
+
+ROUTE_RISK_BY_PROFILE = f"""WITH rc AS ({ROUTE_CHECK}),
+t AS (SELECT DISTINCT ON (trip_id) trip_id, profile, buffer_m FROM trips)
+SELECT t.profile, t.buffer_m, count(*) AS trips, sum(rc.distance_km) AS km, sum(rc.deaths) AS deaths,
+       CASE WHEN sum(rc.distance_km) > 0 THEN sum(rc.deaths) / sum(rc.distance_km) END AS deaths_per_km
+FROM rc JOIN t USING (trip_id) WHERE rc.status = 'ok'
+GROUP BY t.profile, t.buffer_m"""

@@ -10,6 +10,8 @@ CASES = {
     "route_check_factor_counts": (jobs.route_check_factor_counts, sql.ROUTE_CHECK_FACTOR_COUNTS),
     "route_check_markers": (jobs.route_check_markers, sql.ROUTE_CHECK_MARKERS),
     "route_check_paths": (jobs.route_check_paths, sql.ROUTE_CHECK_PATHS),
+    "route_hotspots": (jobs.route_hotspots, sql.ROUTE_HOTSPOTS),
+    "route_risk_by_profile": (jobs.route_risk_by_profile, sql.ROUTE_RISK_BY_PROFILE),
 }
 
 
