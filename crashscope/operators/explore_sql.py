@@ -116,7 +116,7 @@ SELECT 'repeated_rows' AS "check", (SELECT count(*) FROM crashes) - (SELECT coun
 UNION ALL SELECT 'null_state', count(*) FILTER (WHERE STATENAME IS NULL) FROM d
 UNION ALL SELECT 'invalid_coordinates', count(*) FILTER (WHERE NOT coalesce({VALID_POINT}, false)) FROM d
 UNION ALL SELECT 'null_age', count(*) FILTER (WHERE ped_age IS NULL OR NOT (isfinite(ped_age) OR isinf(ped_age))) FROM d
-UNION ALL SELECT 'fractional_age', count(*) FILTER (WHERE (isfinite(ped_age) OR isinf(ped_age)) AND ped_age <> floor(ped_age)) FROM d
+UNION ALL SELECT 'fractional_age', count(*) FILTER (WHERE isfinite(ped_age) AND ped_age <> floor(ped_age)) FROM d
 UNION ALL SELECT 'null_label', count(*) FILTER (WHERE factor_label IS NULL) FROM d
 UNION ALL SELECT 'label_outer_space', count(*) FILTER (WHERE regexp_matches(factor_label,
     '^[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]|[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]$')) FROM d

@@ -37,7 +37,7 @@ def crash_quality_report(crashes: DataFrame) -> DataFrame:
         F.col("STATENAME").isNull().alias("null_state"),
         (~F.coalesce(valid_point("LATITUDE", "LONGITUDE"), F.lit(False))).alias("invalid_coordinates"),
         (age.isNull() | F.isnan(age)).alias("null_age"),
-        F.coalesce(~F.isnan(age) & ((age % F.lit(1.0)) != 0), F.lit(False)).alias("fractional_age"),
+        F.coalesce((F.abs(age) < F.lit(float("inf"))) & ((age % F.lit(1.0)) != 0), F.lit(False)).alias("fractional_age"),
         label.isNull().alias("null_label"),
         F.coalesce(label.rlike(OUTER_SPACE), F.lit(False)).alias("label_outer_space"),
         (

@@ -88,6 +88,11 @@ def resolve_trip_endpoints(trips: DataFrame, geocode_responses: DataFrame) -> Da
     return ends.select("trip_id", "is_blank", "o_lon", "o_lat", "d_lon", "d_lat", endpoint_status().alias("status"))
 
 
+def write_trip_endpoints(trips: DataFrame, geocode_responses: DataFrame, out_dir: str) -> None:
+    """Write the endpoint table of the geocoding stage."""
+    resolve_trip_endpoints(trips, geocode_responses).write.mode("overwrite").parquet(out_dir)
+
+
 def has_all_coordinates():
     return F.col("o_lon").isNotNull() & F.col("o_lat").isNotNull() & F.col("d_lon").isNotNull() & F.col("d_lat").isNotNull()
 

@@ -203,3 +203,9 @@ def given_route_check(route_vertices: DataFrame, trips: DataFrame, crashes: Data
         F.when(ok, F.col("dominant_factor")).alias("dominant_factor"),
         F.when(ok, route_headline(deaths, F.col("buffer_m"), F.col("distance_km"))).alias("headline"),
     )
+
+
+def write_given_route_check(route_vertices: DataFrame, trips: DataFrame, crashes: DataFrame, out_dir: str) -> None:
+    """Write the per-trip summary and the hit table (full crash records) under out_dir."""
+    given_route_check(route_vertices, trips, crashes).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    corridor_crashes(route_vertices, trips, crashes).write.mode("overwrite").parquet(f"{out_dir}/hits")

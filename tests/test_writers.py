@@ -133,3 +133,34 @@ def test_route_check_stream_restarts_without_loss_or_repeats(spark, sf001, scrat
     assert got.count() == got.select("trip_id").distinct().count()
     want = route_check.route_check(src.read_crashes(spark, sf001), trips, *statics[1:])
     assert rows_of(got) == rows_of(want)
+
+
+def test_route_check_writes_summary_hits_and_paths(spark, sf001, scratch):
+    inputs = (src.read_crashes(spark, sf001), src.read_trips(spark, sf001),
+              src.read_geocode_responses(spark, sf001), src.read_route_responses(spark, sf001))
+    rc = route_check.route_check_tables(*inputs)
+    route_check.write_route_check(rc, inputs[0], scratch)
+    summary = spark.read.parquet(f"{scratch}/summary")
+    hits = spark.read.parquet(f"{scratch}/hits")
+    paths = spark.read.parquet(f"{scratch}/paths")
+    assert summary.count() == inputs[1].select("trip_id").distinct().count()
+    ok = summary.filter("status = 'ok'")
+    assert paths.count() == ok.count()
+    per_trip = {r.trip_id: r["count"] for r in hits.groupBy("trip_id").count().collect()}
+    for r in ok.collect():
+        assert per_trip.get(r.trip_id, 0) == r.deaths
+    failed = summary.filter("status <> 'ok'")
+    assert failed.filter("deaths IS NOT NULL OR distance_km IS NOT NULL").count() == 0
+
+
+def test_explore_bundle_has_one_layer(spark, sf001, scratch):
+    from crashscope.operators.filters import View
+
+    crashes = src.read_crashes(spark, sf001)
+    for view, layer in ((View("Alabama"), "markers"), (View(None), "clusters")):
+        bundle = explore.explore(crashes, view)
+        explore.write_explore(bundle, os.path.join(scratch, layer))
+        markers = spark.read.parquet(os.path.join(scratch, layer, "markers")).count()
+        clusters = spark.read.parquet(os.path.join(scratch, layer, "clusters")).count()
+        assert (markers > 0) == (layer == "markers") and (clusters > 0) == (layer == "clusters")
+        assert spark.read.parquet(os.path.join(scratch, layer, "legend")).count() == 6
