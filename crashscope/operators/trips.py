@@ -1,8 +1,7 @@
 """Trip requests: blank checks, address lookup, route lookup and status.
 
-The reference application handled one trip per button press with blocking web
-calls; here a whole table of trips is resolved at once with joins against the
-stored replies. Each trip's two addresses become two rows, so one join against
+Instead of one trip at a time with blocking web calls, a whole table of trips
+is resolved at once with joins against the stored replies. Each trip's two addresses become two rows, so one join against
 the places table resolves both; the grouping by trip_id that folds them back
 also removes repeated trip rows. A popular address is a skewed join key, which
 Spark's adaptive execution splits at run time.
