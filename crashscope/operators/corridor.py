@@ -19,7 +19,8 @@ refines them. The segment side is broadcast when its measured row count is
 under ``max_broadcast_rows``, so the crash table is never shuffled; otherwise
 both sides are shuffled on the cell, and cells holding more than
 ``rows_per_task`` crashes are split by a salt taken from the crash_id, with the
-segment rows of those cells copied once per salt. Repeated crash rows and a
+segment rows of those cells copied once per salt (repeated crash rows are
+collapsed first, so copies of one crash cannot crowd a cell). Repeated crash rows and a
 crash near several segments of one route give duplicate pairs; they all share
 the crash's cell and salt, so the final de-duplication groups on the join key
 too and needs no further shuffle after a shuffled join.
@@ -177,6 +178,10 @@ def corridor_hits(
         pairs = pts.join(F.broadcast(seg_cells), ["cx", "cy"])
         group = ["cx", "cy"]
     else:
+        # Copies of one crash share its cell and salt; collapse them first (the
+        # partial aggregation does so before the shuffle) so that even a crash
+        # repeated many times cannot crowd one task.
+        pts = pts.dropDuplicates(["crash_id"])
         pts, seg_cells = _salt(pts, seg_cells, rows_per_task)
         pairs = pts.join(seg_cells, ["cx", "cy", "salt"])
         group = ["cx", "cy", "salt"]

@@ -36,3 +36,31 @@ def materialize(df: DataFrame) -> DataFrame:
 def rows_at_most(df: DataFrame, limit: int) -> bool:
     """True when df has no more than limit rows; stops counting past the limit."""
     return df.limit(limit + 1).count() <= limit
+
+
+# A key with more left rows than this is split across tasks by skew_join.
+SKEW_ROWS_PER_TASK = 2_000_000
+
+
+def skew_join(left, right, keys, how: str = "inner", salt_from: str | None = None, rows_per_task: int = SKEW_ROWS_PER_TASK):
+    """Equi-join on keys where one key may hold a large share of the left rows.
+
+    Keys with more than rows_per_task left rows get n = ceil(rows / rows_per_task)
+    salts: their left rows take salt pmod(xxhash64(salt_from), n) and their right
+    rows are copied once per salt, so each salted share of a hot key is joined
+    in its own task. The hot-key table has at most left rows / rows_per_task
+    rows, a proven bound, so it is broadcast. Only inner and left joins.
+    """
+    from pyspark.sql import functions as F
+
+    keys = list(keys)
+    counts = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = counts.filter(F.col("_rows") > rows_per_task).select(
+        *keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")
+    )
+    hot = F.broadcast(hot)
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    source = F.col(salt_from) if salt_from else F.monotonically_increasing_id()
+    salted_left = left.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(source), salts).cast("int")).drop("_salts")
+    salted_right = right.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")

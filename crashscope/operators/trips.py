@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashscope.functions.text import is_blank
+from crashscope.operators.execution import skew_join
 from crashscope.operators.replies import REQUEST_KEY, extract_places, extract_routes, with_vertices
 
 TRIP_COLUMNS = ("trip_id", "origin", "destination", "profile", "buffer_m")
@@ -45,8 +46,9 @@ def resolve_endpoints(trips: DataFrame, places: DataFrame) -> DataFrame:
             )
         ).alias("e"),
     ).select(*TRIP_COLUMNS, "e.is_origin", "e.address")
-    # lon and lat are null for an address that was not found.
-    looked_up = ends.join(places.select("address", "lon", "lat"), "address", "left")
+    # lon and lat are null for an address that was not found; a popular
+    # address is split across tasks.
+    looked_up = skew_join(ends, places.select("address", "lon", "lat"), ["address"], "left", salt_from="trip_id")
 
     def pick(is_origin: bool, c: str):
         return F.max(F.when(F.col("is_origin") == F.lit(is_origin), F.col(c)))
@@ -119,7 +121,7 @@ def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, route_response
         "v",
     )
     # Trips missing a coordinate have a null key and simply find no route.
-    full = ends.join(routes, list(REQUEST_KEY), "left").withColumn(
+    full = skew_join(ends, routes, list(REQUEST_KEY), "left", salt_from="trip_id").withColumn(
         "route_status", F.coalesce(F.col("route_status"), F.lit("no_route"))
     )
     stage = endpoint_status()

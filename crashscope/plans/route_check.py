@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import round_half_even_1
 from crashscope.operators.corridor import corridor_hits, crash_points
-from crashscope.operators.execution import materialize
+from crashscope.operators.execution import materialize, skew_join
 from crashscope.operators.geometry import path_columns, segments_from_paths
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 from crashscope.operators.replies import REQUEST_KEY
@@ -72,7 +72,10 @@ def route_check_tables(
     unit_hits = corridor_hits(
         crash_points(crashes, "factor_label"), segments, list(UNIT_KEY), "buffer_m", carry=["factor_label"]
     )
-    hits = ok_trips.select("trip_id", *UNIT_KEY).join(unit_hits, list(UNIT_KEY)).select("trip_id", "crash_id", "factor_label")
+    # Fan the unit hits back out to the trips; a popular unit is split across tasks.
+    hits = skew_join(ok_trips.select("trip_id", *UNIT_KEY), unit_hits, list(UNIT_KEY), salt_from="trip_id").select(
+        "trip_id", "crash_id", "factor_label"
+    )
 
     totals = hit_totals(hits)
     ok = F.col("status") == "ok"

@@ -166,3 +166,14 @@ def test_decoding_inverts_encoding(spark, pts):
     points = [(a / 1e5, b / 1e5) for a, b in pts]
     got = decode(spark, encode(points))
     assert [(p.lat, p.lon) for p in got] == points
+
+
+def test_skew_join_splits_hot_keys_and_keeps_rows(spark):
+    from crashscope.operators.execution import skew_join
+
+    left = spark.range(1000).select(F.col("id").alias("trip_id"), F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
+    right = spark.createDataFrame([("hot", 1.0), ("3", 2.0), ("missing", 3.0)], "k string, v double")
+    plain = sorted(left.join(right, "k", "left").collect())
+    salted = sorted(skew_join(left, right, ["k"], "left", salt_from="trip_id", rows_per_task=50).select(*left.columns, "v").collect())
+    assert [tuple(r) for r in salted] == [tuple(r) for r in sorted(left.join(right, "k", "left").select(*left.columns, "v").collect())]
+    assert len(plain) == 1000
