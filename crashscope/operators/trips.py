@@ -121,7 +121,9 @@ def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, route_response
         "v",
     )
     # Trips missing a coordinate have a null key and simply find no route.
-    full = skew_join(ends, routes, list(REQUEST_KEY), "left", salt_from="trip_id").withColumn(
+    # One route row per request: a request shared by many trips is a plain
+    # lookup that adaptive execution splits when its partition grows large.
+    full = ends.join(routes, list(REQUEST_KEY), "left").withColumn(
         "route_status", F.coalesce(F.col("route_status"), F.lit("no_route"))
     )
     stage = endpoint_status()
