@@ -189,3 +189,49 @@ def test_quality_report_has_every_check(spark, data_root):
     report = {r.check: r.rows for r in quality.crash_quality_report(read_table(spark, f"{data_root}/odd", "crashes")).collect()}
     assert set(report) == set(quality.CHECKS)
     assert report["repeated_rows"] > 0
+
+
+def test_trip_status_precedence(spark):
+    # Addresses, replies and geometries made up for the test.
+    geo = [
+        ("A", '[{"lon": "1", "lat": "1"}]'),
+        ("B", '[{"lon": "2", "lat": "2"}]'),
+        ("C", '[{"lon": "3", "lat": "3"}]'),
+        ("D", '[{"lon": "4", "lat": "4"}]'),
+        ("E", '[{"lon": "5", "lat": "5"}]'),
+        ("F", '[{"lon": "6", "lat": "6"}]'),
+        ("G", '[{"lon": "7", "lat": "7"}]'),
+        ("nowhere", "[]"),
+    ]
+    geocode = spark.createDataFrame([(a, 200, b, T0) for a, b in geo], "address string, status_code int, body string, fetched_at timestamp")
+    good = '{"routes": [{"geometry": "_ksiE~pluO?o}@?o}@"}]}'
+    routes = [
+        (1.0, 2.0, 200, good),  # A -> B ok
+        (1.0, 3.0, 500, "e" * 350),  # A -> C server error
+        (1.0, 4.0, 200, '{"routes": []}'),  # A -> D no route
+        (1.0, 5.0, 200, '{"routes": [{"geometry": "_ksiE~plu"}]}'),  # A -> E cut-off geometry
+        (1.0, 6.0, 200, '{"routes": [{"geometry": "_ksiE~pluO"}]}'),  # A -> F one vertex
+    ]
+    replies_df = spark.createDataFrame(
+        [("foot-walking", o, o, d, d, code, body, T0) for o, d, code, body in routes],
+        "profile string, o_lon double, o_lat double, d_lon double, d_lat double, status_code int, body string, fetched_at timestamp",
+    )
+    trip_rows = [
+        (1, "A", "B"), (2, " ", "B"), (3, "nowhere", "B"), (4, "A", "unknown"), (5, "A", "C"),
+        (6, "A", "D"), (7, "A", "E"), (8, "A", "F"), (9, "A", "G"), (1, "A", "B"),
+    ]
+    trips_df = spark.createDataFrame(
+        [(t, o, d, "foot-walking", 100) for t, o, d in trip_rows], "trip_id bigint, origin string, destination string, profile string, buffer_m int"
+    )
+    got = {r.trip_id: (r.status, r.error, r.details) for r in trips.trip_status(trips_df, geocode, replies_df).collect()}
+    assert got == {
+        1: ("ok", None, None),
+        2: ("blank_input", "Please enter both locations.", None),
+        3: ("origin_not_found", "Could not find location: nowhere", None),
+        4: ("destination_not_found", "Could not find location: unknown", None),
+        5: ("routing_failed", "Routing failed.", "e" * 300),
+        6: ("no_route", "No route found.", None),
+        7: ("routing_failed", "Routing failed.", "invalid route reply"),
+        8: ("routing_failed", "Routing failed.", "invalid route reply"),
+        9: ("no_route", "No route found.", None),
+    }
