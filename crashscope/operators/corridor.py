@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from crashscope.functions.geo import mercator_x, mercator_y, valid_point
 from crashscope.operators.execution import materialize, rows_at_most
+from crashscope.operators.filters import is_unique
 
 DEFAULT_CELL = 1000.0
 MAX_BROADCAST_ROWS = 500_000
@@ -55,7 +56,8 @@ def crash_points(crashes: DataFrame, *extra: str) -> DataFrame:
 
 def project_mercator(crashes: DataFrame) -> DataFrame:
     """One row per distinct crash with valid coordinates: crash_id, x, y."""
-    return crash_points(crashes).dropDuplicates(["crash_id"])
+    points = crash_points(crashes)
+    return points if is_unique(crashes) else points.dropDuplicates(["crash_id"])
 
 
 def distance_to_segment(px: Column, py: Column) -> Column:
@@ -181,7 +183,8 @@ def corridor_hits(
         # Copies of one crash share its cell and salt; collapse them first (the
         # partial aggregation does so before the shuffle) so that even a crash
         # repeated many times cannot crowd one task.
-        pts = pts.dropDuplicates(["crash_id"])
+        if not is_unique(points):
+            pts = pts.dropDuplicates(["crash_id"])
         pts, seg_cells = _salt(pts, seg_cells, rows_per_task)
         pairs = pts.join(seg_cells, ["cx", "cy", "salt"])
         group = ["cx", "cy", "salt"]

@@ -40,12 +40,36 @@ class View:
         return NATIONAL_VIEW if self.state is None else self.state
 
 
+# Field metadata on crash_id saying that the table holds each crash once, as the
+# published crash table does; Parquet keeps it, so readers see it too.
+UNIQUE_CRASHES = "crashscope.unique_crash_id"
+
+
+def mark_unique(crashes: DataFrame) -> DataFrame:
+    """Mark a table that holds each crash_id once."""
+    return crashes.withColumn("crash_id", F.col("crash_id").alias("crash_id", metadata={UNIQUE_CRASHES: True}))
+
+
+def is_unique(crashes: DataFrame) -> bool:
+    return bool(crashes.schema["crash_id"].metadata.get(UNIQUE_CRASHES))
+
+
 def distinct_crashes(crashes: DataFrame, *columns: str) -> DataFrame:
-    """One row per crash_id with the given columns; repeated rows are identical copies."""
+    """One row per crash_id with the given columns; repeated rows are identical copies.
+
+    A table marked unique is only projected: no shuffle is needed.
+    """
     cols = ["crash_id", *[c for c in columns if c != "crash_id"]]
+    if is_unique(crashes):
+        return crashes.select(*cols)
     return crashes.select(*cols).dropDuplicates(["crash_id"])
 
 
+def crash_count(crashes: DataFrame) -> Column:
+    """Number of distinct crashes in a group: a plain count on a table marked unique."""
+    return F.count("*") if is_unique(crashes) else F.count_distinct("crash_id")
+
+
 def filter_years(df: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
     """Keep lo <= YEAR <= hi; an inverted range keeps nothing."""
     return df.filter(F.col("YEAR").between(F.lit(lo), F.lit(hi)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashscope.functions.geo import NATIONAL_CENTER_LAT, NATIONAL_CENTER_LON
 from crashscope.functions.text import thousands
-from crashscope.operators.filters import View, apply_view, distinct_crashes, view_rows
+from crashscope.operators.filters import View, apply_view, crash_count, distinct_crashes, view_rows
 
 # A state view with more crashes than this is drawn as clusters.
 MARKER_LIMIT = 5000
@@ -43,7 +43,7 @@ def not_nan(c):
 
 def view_count(crashes: DataFrame, view: View = View()) -> DataFrame:
     """One row: deaths, the number of distinct crashes in the view."""
-    return apply_view(crashes, view).agg(F.count_distinct("crash_id").alias("deaths"))
+    return apply_view(crashes, view).agg(crash_count(crashes).alias("deaths"))
 
 
 def view_center(crashes: DataFrame, view: View = View()) -> DataFrame:
@@ -82,7 +82,7 @@ def headline(deaths):
 def factor_counts(crashes: DataFrame, view: View = View()) -> DataFrame:
     """Distinct crashes per non-null label in the view; no zero rows."""
     rows = apply_view(crashes, view).filter(F.col("factor_label").isNotNull())
-    return rows.groupBy("factor_label").agg(F.count_distinct("crash_id").alias("deaths"))
+    return rows.groupBy("factor_label").agg(crash_count(crashes).alias("deaths"))
 
 
 def rank_top(counts: DataFrame, k: int = TOP_K, partition: list[str] | None = None) -> DataFrame:
@@ -126,13 +126,13 @@ def factor_families(crashes: DataFrame) -> DataFrame:
 
 def state_year_counts(crashes: DataFrame) -> DataFrame:
     """Distinct crashes per state (null is its own group) and year."""
-    return crashes.groupBy("STATENAME", "YEAR").agg(F.count_distinct("crash_id").alias("deaths"))
+    return crashes.groupBy("STATENAME", "YEAR").agg(crash_count(crashes).alias("deaths"))
 
 
 def factor_counts_by_state_year(crashes: DataFrame) -> DataFrame:
     """Distinct crashes per state, year and non-null label: sums to any view's factor counts."""
     rows = crashes.filter(F.col("factor_label").isNotNull())
-    return rows.groupBy("STATENAME", "YEAR", "factor_label").agg(F.count_distinct("crash_id").alias("deaths"))
+    return rows.groupBy("STATENAME", "YEAR", "factor_label").agg(crash_count(crashes).alias("deaths"))
 
 
 def explore_summary(crashes: DataFrame, view: View = View()) -> DataFrame:

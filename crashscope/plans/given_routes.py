@@ -16,6 +16,7 @@ from crashscope.functions.text import one_decimal_text
 from crashscope.operators.corridor import corridor_candidates as candidate_pairs
 from crashscope.operators.corridor import corridor_hits, crash_points
 from crashscope.operators.execution import materialize, rows_at_most
+from crashscope.operators.filters import distinct_crashes
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 
@@ -75,7 +76,7 @@ def hit_records(hits: DataFrame, crashes: DataFrame, max_broadcast_ids: int = MA
     ids = hits.select("crash_id").distinct()
     if rows_at_most(ids, max_broadcast_ids):
         ids = F.broadcast(ids)
-    records = crashes.join(ids, "crash_id", "left_semi").dropDuplicates(["crash_id"])
+    records = distinct_crashes(crashes.join(ids, "crash_id", "left_semi"), *crashes.columns)
     return hits.join(records, "crash_id")
 
 

@@ -21,6 +21,7 @@ from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import round_half_even_1
 from crashscope.operators.corridor import corridor_hits, crash_points
 from crashscope.operators.execution import materialize, skew_join
+from crashscope.operators.filters import distinct_crashes
 from crashscope.operators.geometry import path_columns, segments_from_paths
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 from crashscope.operators.replies import REQUEST_KEY
@@ -138,7 +139,7 @@ def route_hotspots(crashes, trips, geocode_responses, route_responses) -> DataFr
     """
     rc = route_check_tables(crashes, trips, geocode_responses, route_responses)
     passing = rc.hits.groupBy("crash_id").agg(F.count("*").alias("trips"))
-    details = crashes.select("crash_id", "LATITUDE", "LONGITUDE", "factor_label").dropDuplicates(["crash_id"])
+    details = distinct_crashes(crashes, "LATITUDE", "LONGITUDE", "factor_label")
     return passing.join(details, "crash_id").select(
         "crash_id", "trips", F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lon"), "factor_label"
     )

@@ -164,3 +164,24 @@ def test_explore_bundle_has_one_layer(spark, sf001, scratch):
         clusters = spark.read.parquet(os.path.join(scratch, layer, "clusters")).count()
         assert (markers > 0) == (layer == "markers") and (clusters > 0) == (layer == "clusters")
         assert spark.read.parquet(os.path.join(scratch, layer, "legend")).count() == 6
+
+
+def test_jobs_on_the_published_table_skip_deduplication(spark, sf001, scratch):
+    from crashscope.operators import filters, summaries
+    from crashscope.operators.filters import View
+    from crashscope.plans import given_routes
+
+    raw = src.read_crashes(spark, sf001)
+    root = os.path.join(scratch, "crashes")
+    publish.publish_crash_snapshot(raw, root)
+    table = publish.read_crash_table(spark, root)
+    assert filters.is_unique(table) and not filters.is_unique(raw)
+    view = View("Texas", (2018, 2022))
+    for job in (summaries.view_count, summaries.factor_counts, summaries.view_center, summaries.explore_summary):
+        assert rows_of(job(table, view)) == rows_of(job(raw, view))
+    assert rows_of(summaries.state_year_counts(table)) == rows_of(summaries.state_year_counts(raw))
+    plan = summaries.view_count(table, view)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(crash_id" not in plan
+    rv, trips = src.read_route_vertices(spark, sf001), src.read_trips(spark, sf001)
+    published_hits = given_routes.corridor_crashes(rv, trips, table).drop("ped_age")
+    assert rows_of(published_hits) == rows_of(given_routes.corridor_crashes(rv, trips, raw).drop("ped_age"))
