@@ -21,11 +21,6 @@ from crashscope.functions.text import round_half_even_1
 SEGMENT_COLUMNS = ("seq", "x1", "y1", "x2", "y2")
 
 
-def distinct_vertices(route_vertices: DataFrame) -> DataFrame:
-    """route_vertices with repeated (trip_id, seq) rows once; repeats are identical."""
-    return route_vertices.dropDuplicates(["trip_id", "seq"])
-
-
 def route_paths(route_vertices: DataFrame) -> DataFrame:
     """One row per trip: its path as {lon, lat} and {lat, lon} lists in seq order, and start.
 

@@ -34,7 +34,6 @@ from crashscope.operators.layers import projected_points
 FINE_PX = 8
 TILE_PX = 1024
 
-CELL_SCHEMA = "zoom int, tx bigint, ty bigint, px double, py double, first_id bigint, n bigint, sum_lat double, sum_lon double"
 CLUSTER_SCHEMA = "zoom int, tx bigint, ty bigint, cluster int, points bigint, lat double, lon double, seed_px double, seed_py double"
 
 

@@ -185,3 +185,19 @@ def test_jobs_on_the_published_table_skip_deduplication(spark, sf001, scratch):
     rv, trips = src.read_route_vertices(spark, sf001), src.read_trips(spark, sf001)
     published_hits = given_routes.corridor_crashes(rv, trips, table).drop("ped_age")
     assert rows_of(published_hits) == rows_of(given_routes.corridor_crashes(rv, trips, raw).drop("ped_age"))
+
+
+def test_supplied_route_check_and_endpoint_writers(spark, sf001, scratch):
+    from crashscope.operators import trips as trip_ops
+    from crashscope.plans import given_routes
+
+    rv, trips, crashes = src.read_route_vertices(spark, sf001), src.read_trips(spark, sf001), src.read_crashes(spark, sf001)
+    given_routes.write_given_route_check(rv, trips, crashes, os.path.join(scratch, "given"))
+    summary = spark.read.parquet(os.path.join(scratch, "given", "summary"))
+    hits = spark.read.parquet(os.path.join(scratch, "given", "hits"))
+    deaths = {r.trip_id: r.deaths for r in summary.filter("status = 'ok'").collect()}
+    counted = {r.trip_id: r["count"] for r in hits.groupBy("trip_id").count().collect()}
+    assert all(counted.get(t, 0) == d for t, d in deaths.items())
+    trip_ops.write_trip_endpoints(trips, src.read_geocode_responses(spark, sf001), os.path.join(scratch, "ends"))
+    ends = spark.read.parquet(os.path.join(scratch, "ends"))
+    assert ends.count() == trips.select("trip_id").distinct().count()
