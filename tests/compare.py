@@ -6,10 +6,19 @@ import math
 import os
 
 import duckdb
+import pytest
 
 TABLES = ("crashes", "trips", "geocode_responses", "route_responses", "route_vertices")
 
 
+def table_folder(data_root: str, name: str) -> str:
+    """A folder of test tables under data_root; the odd-rows copy is optional."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    return path
+
+
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

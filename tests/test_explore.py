@@ -2,7 +2,7 @@ import pytest
 
 from crashscope.operators import explore_sql as sql
 from crashscope.plans import jobs
-from tests.compare import assert_same
+from tests.compare import assert_same, table_folder
 
 CASES = {
     "view_count": (jobs.view_count, sql.VIEW_COUNT),
@@ -27,6 +27,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, folder, name):
+    data_dir = table_folder(data_root, folder)
     job, query = CASES[name]
-    assert_same(job(spark, sf001), sf001, query)
+    assert_same(job(spark, data_dir), data_dir, query)

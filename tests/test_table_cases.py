@@ -186,7 +186,10 @@ def test_cluster_counts_add_up(spark, sf001):
 def test_quality_report_has_every_check(spark, data_root):
     from crashscope.sources.tables import read_table
 
-    report = {r.check: r.rows for r in quality.crash_quality_report(read_table(spark, f"{data_root}/odd", "crashes")).collect()}
+    from tests.compare import table_folder
+
+    odd = table_folder(data_root, "odd")
+    report = {r.check: r.rows for r in quality.crash_quality_report(read_table(spark, odd, "crashes")).collect()}
     assert set(report) == set(quality.CHECKS)
     assert report["repeated_rows"] > 0
 

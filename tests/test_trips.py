@@ -2,7 +2,7 @@ import pytest
 
 from crashscope.operators import replies_sql as sql
 from crashscope.plans import jobs
-from tests.compare import assert_same
+from tests.compare import assert_same, table_folder
 
 CASES = {
     "extract_places": (jobs.extract_places, sql.EXTRACT_PLACES),
@@ -18,8 +18,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_matches_sql(spark, data_root, folder, name):
-    data_dir = f"{data_root}/{folder}"
+    data_dir = table_folder(data_root, folder)
     job, query = CASES[name]
     assert_same(job(spark, data_dir), data_dir, query)
