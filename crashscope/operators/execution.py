@@ -64,3 +64,34 @@ def skew_join(left, right, keys, how: str = "inner", salt_from: str | None = Non
     salted_left = left.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(source), salts).cast("int")).drop("_salts")
     salted_right = right.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+
+
+# Per-(key, partition) offset rows broadcast by number_within at most.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
+
+def number_within(df, key: str, order: str, out: str = "pos"):
+    """Number rows 1, 2, ... within each key by ascending order, without one task per key.
+
+    (key, order) must identify a row. Rows are range-partitioned on (key,
+    order) and sorted within partitions, so a key spans consecutive
+    partitions; each row gets its place inside its partition, and a small
+    table of row counts per (key, partition) gives the offset of each
+    partition's first row within the key. A key holding most of the rows is
+    spread over many tasks like any other range.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ranged = df.repartitionByRange(key, order).sortWithinPartitions(key, order)
+    placed = materialize(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    )
+    blocks = placed.groupBy(key, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(key, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    if rows_at_most(offsets, MAX_BROADCAST_OFFSETS):
+        offsets = F.broadcast(offsets)
+    numbered = placed.join(offsets, [key, "_part"])
+    position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return numbered.withColumn(out, position).drop("_part", "_row", "_first", "_before")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashscope.functions.text import one_decimal_text
 from crashscope.operators.corridor import corridor_candidates as candidate_pairs
 from crashscope.operators.corridor import corridor_hits, crash_points
-from crashscope.operators.execution import materialize, rows_at_most
+from crashscope.operators.execution import materialize, number_within, rows_at_most
 from crashscope.operators.filters import distinct_crashes
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
@@ -87,12 +87,13 @@ def corridor_crashes(route_vertices: DataFrame, trips: DataFrame, crashes: DataF
     return full.select("trip_id", *crashes.columns)
 
 
-def ordered_hits(hits: DataFrame, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
-    """pos numbers each route's hits by ascending crash_id, the source-row order."""
-    from pyspark.sql import Window
+def ordered_hits(hits: DataFrame, key: str = "trip_id") -> DataFrame:
+    """pos numbers each route's hits by ascending crash_id, the source-row order.
 
-    w = Window.partitionBy(*keys).orderBy("crash_id")
-    return hits.withColumn("pos", F.row_number().over(w).cast("int"))
+    The numbering is spread over range partitions, so a route with a very
+    large number of hits is not numbered in a single task.
+    """
+    return number_within(hits, key, "crash_id", "pos")
 
 
 def routed_trips(route_vertices: DataFrame, trips: DataFrame) -> DataFrame:

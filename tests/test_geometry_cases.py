@@ -177,3 +177,18 @@ def test_skew_join_splits_hot_keys_and_keeps_rows(spark):
     salted = sorted(skew_join(left, right, ["k"], "left", salt_from="trip_id", rows_per_task=50).select(*left.columns, "v").collect())
     assert [tuple(r) for r in salted] == [tuple(r) for r in sorted(left.join(right, "k", "left").select(*left.columns, "v").collect())]
     assert len(plain) == 1000
+
+
+def test_numbering_within_a_hot_key_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from crashscope.operators.execution import number_within
+
+    ids = spark.range(50000)
+    df = ids.select(
+        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 97).alias("trip_id"),
+        (F.col("id") * 7919 % 1000003).alias("crash_id"),
+    ).dropDuplicates(["trip_id", "crash_id"])
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("trip_id").orderBy("crash_id")).cast("int"))
+    got = number_within(df, "trip_id", "crash_id").select(*want.columns)
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
