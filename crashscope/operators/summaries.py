@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashscope.functions.geo import NATIONAL_CENTER_LAT, NATIONAL_CENTER_LON
+from crashscope.functions.geo import NATIONAL_CENTER_LAT, NATIONAL_CENTER_LON, mean_degrees
 from crashscope.functions.text import thousands
 from crashscope.operators.filters import View, apply_view, crash_count, distinct_crashes, view_rows
 
@@ -59,8 +59,8 @@ def view_center(crashes: DataFrame, view: View = View()) -> DataFrame:
         )
     rows = view_rows(crashes, view, "LATITUDE", "LONGITUDE")
     return rows.agg(
-        F.avg(not_nan(F.col("LATITUDE"))).alias("center_lat"),
-        F.avg(not_nan(F.col("LONGITUDE"))).alias("center_lon"),
+        mean_degrees(F.avg(not_nan(F.col("LATITUDE")))).alias("center_lat"),
+        mean_degrees(F.avg(not_nan(F.col("LONGITUDE")))).alias("center_lon"),
     )
 
 
@@ -144,8 +144,8 @@ def explore_summary(crashes: DataFrame, view: View = View()) -> DataFrame:
     rows = view_rows(crashes, view, "LATITUDE", "LONGITUDE")
     agg = rows.agg(
         F.count("*").alias("deaths"),
-        F.avg(not_nan(F.col("LATITUDE"))).alias("lat"),
-        F.avg(not_nan(F.col("LONGITUDE"))).alias("lon"),
+        mean_degrees(F.avg(not_nan(F.col("LATITUDE")))).alias("lat"),
+        mean_degrees(F.avg(not_nan(F.col("LONGITUDE")))).alias("lon"),
     )
     if view.is_national:
         center_lat, center_lon = F.lit(NATIONAL_CENTER_LAT), F.lit(NATIONAL_CENTER_LON)

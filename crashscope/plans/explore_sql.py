@@ -13,16 +13,16 @@ RANGES = "ranges AS (SELECT CAST(a.range AS INTEGER) AS lo, CAST(b.range AS INTE
 
 EXPLORE_VIEW = f"""
 SELECT count(*) AS deaths,
-       avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END) AS center_lat,
-       avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END) AS center_lon,
+       round(avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END), 6) AS center_lat,
+       round(avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END), 6) AS center_lon,
        CASE WHEN count(*) > 5000 THEN 'clusters' ELSE 'markers' END AS detail_level,
        format('{{:,}}', count(*)) || ' deaths shown' AS headline
 FROM {DISTINCT_CRASHES} WHERE {DEFAULT_VIEW}"""
 
 STATE_SUMMARIES = f"""WITH {VIEWED},
 agg AS (SELECT view, count(*) AS deaths,
-               avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END) AS lat,
-               avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END) AS lon
+               round(avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END), 6) AS lat,
+               round(avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END), 6) AS lon
         FROM viewed GROUP BY view),
 fc AS (SELECT view, factor_label, count(*) AS n FROM viewed WHERE factor_label IS NOT NULL GROUP BY view, factor_label),
 top AS (SELECT view, factor_label FROM fc QUALIFY row_number() OVER (PARTITION BY view ORDER BY n DESC, factor_label) = 1)
@@ -51,8 +51,8 @@ FROM fc QUALIFY pos <= 8"""
 VIEW_SUMMARIES_ALL_RANGES = f"""WITH {VIEWED}, {RANGES},
 views AS (SELECT DISTINCT STATENAME AS view FROM {ALL_YEARS_ROWS} WHERE STATENAME IS NOT NULL UNION SELECT {NATIONAL}),
 agg AS (SELECT v.view, r.lo, r.hi, count(*) AS deaths,
-               avg(CASE WHEN (isfinite(v.LATITUDE) OR isinf(v.LATITUDE)) THEN v.LATITUDE END) AS lat,
-               avg(CASE WHEN (isfinite(v.LONGITUDE) OR isinf(v.LONGITUDE)) THEN v.LONGITUDE END) AS lon
+               round(avg(CASE WHEN (isfinite(v.LATITUDE) OR isinf(v.LATITUDE)) THEN v.LATITUDE END), 6) AS lat,
+               round(avg(CASE WHEN (isfinite(v.LONGITUDE) OR isinf(v.LONGITUDE)) THEN v.LONGITUDE END), 6) AS lon
         FROM viewed v JOIN ranges r ON v.YEAR BETWEEN r.lo AND r.hi GROUP BY v.view, r.lo, r.hi)
 SELECT g.view, r.lo, r.hi, coalesce(a.deaths, 0) AS deaths,
        CASE WHEN g.view = {NATIONAL} THEN 39.5 ELSE a.lat END AS center_lat,
@@ -69,7 +69,7 @@ p AS (SELECT view, LATITUDE, LONGITUDE, {MERC_X.format(lon='LONGITUDE')} AS x, {
 z AS (SELECT CAST(range AS INTEGER) AS zoom FROM range(0, 19))
 SELECT view, zoom, CAST(floor(x / {CELL_SIDE.format(z='zoom')}) AS BIGINT) AS cx,
        CAST(floor(y / {CELL_SIDE.format(z='zoom')}) AS BIGINT) AS cy,
-       count(*) AS points, avg(LATITUDE) AS lat, avg(LONGITUDE) AS lon
+       count(*) AS points, round(avg(LATITUDE), 6) AS lat, round(avg(LONGITUDE), 6) AS lon
 FROM p, z GROUP BY ALL"""
 
 PUBLISH_MAP_LAYERS = f"""WITH {VIEWED},
@@ -92,7 +92,7 @@ cluster_rows AS (
   SELECT view, 'cluster' AS kind, CAST(NULL AS BIGINT) AS crash_id, CAST(zoom AS INTEGER) AS zoom,
          CAST(floor(x / {CELL_SIDE.format(z='zoom')}) AS BIGINT) AS cx,
          CAST(floor(y / {CELL_SIDE.format(z='zoom')}) AS BIGINT) AS cy,
-         count(*) AS points, avg(LATITUDE) AS lat, avg(LONGITUDE) AS lon,
+         count(*) AS points, round(avg(LATITUDE), 6) AS lat, round(avg(LONGITUDE), 6) AS lon,
          CAST(NULL AS VARCHAR) AS color, CAST(NULL AS VARCHAR) AS tooltip, CAST(NULL AS VARCHAR) AS popup
   FROM cluster_points GROUP BY view, zoom, cx, cy)
 SELECT * FROM marker_rows UNION ALL SELECT * FROM cluster_rows"""

@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashscope.operators import filters as flt
 from crashscope.operators import greedy_clusters, layers, quality, replies, summaries, trips
 from crashscope.operators import geometry
+from crashscope.functions.geo import projected_metres
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
 from crashscope.plans import explore as exp
@@ -113,8 +115,13 @@ def factor_counts_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- supplied routes -----------------------------------------------------
 
 
+def _metres(df: DataFrame, *cols: str) -> DataFrame:
+    """Report computed projected coordinates to the centimetre."""
+    return df.select(*[projected_metres(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def project_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project_points(src.read_crashes(spark, data_dir))
+    return _metres(project_points(src.read_crashes(spark, data_dir)), "x", "y")
 
 
 def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +129,13 @@ def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geometry.route_segments(src.read_route_vertices(spark, data_dir))
+    return _metres(geometry.route_segments(src.read_route_vertices(spark, data_dir)), "x1", "y1", "x2", "y2")
 
 
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = geometry.route_segments(src.read_route_vertices(spark, data_dir))
-    return geometry.route_corridors(segments, src.read_trips(spark, data_dir))
+    corridors = geometry.route_corridors(segments, src.read_trips(spark, data_dir))
+    return _metres(corridors, "min_x", "min_y", "max_x", "max_y")
 
 
 def route_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,8 @@ def route_risk_by_profile(crashes, trips, geocode_responses, route_responses) ->
     )
     agg = ok.groupBy("profile", "buffer_m").agg(
         F.count("*").alias("trips"),
-        F.sum("distance_km").alias("km"),
+        # Lengths carry one decimal; the sum is reported to 6.
+        F.round(F.sum("distance_km"), 6).alias("km"),
         F.sum("deaths").alias("deaths"),
     )
     return agg.withColumn("deaths_per_km", F.when(F.col("km") > 0, F.col("deaths") / F.col("km")))

@@ -60,7 +60,7 @@ GROUP BY h.crash_id, c.LATITUDE, c.LONGITUDE, c.factor_label"""
 
 ROUTE_RISK_BY_PROFILE = f"""WITH rc AS ({ROUTE_CHECK}),
 t AS (SELECT DISTINCT ON (trip_id) trip_id, profile, buffer_m FROM trips)
-SELECT t.profile, t.buffer_m, count(*) AS trips, sum(rc.distance_km) AS km, sum(rc.deaths) AS deaths,
-       CASE WHEN sum(rc.distance_km) > 0 THEN sum(rc.deaths) / sum(rc.distance_km) END AS deaths_per_km
+SELECT t.profile, t.buffer_m, count(*) AS trips, round(sum(rc.distance_km), 6) AS km, sum(rc.deaths) AS deaths,
+       CASE WHEN round(sum(rc.distance_km), 6) > 0 THEN sum(rc.deaths) / round(sum(rc.distance_km), 6) END AS deaths_per_km
 FROM rc JOIN t USING (trip_id) WHERE rc.status = 'ok'
 GROUP BY t.profile, t.buffer_m"""
