@@ -236,7 +236,10 @@ def corridor_candidates(points: DataFrame, segments: DataFrame, keys: Sequence[s
     if rows_at_most(seg, MAX_BROADCAST_ROWS):
         pairs = pts.join(F.broadcast(seg), ["cx", "cy"])
     else:
-        pairs = pts.join(seg, ["cx", "cy"])
+        if not is_unique(points):
+            pts = pts.dropDuplicates(["crash_id"])
+        pts, seg = _salt(pts, seg, ROWS_PER_TASK)
+        pairs = pts.join(seg, ["cx", "cy", "salt"])
     r = F.col(radius)
     inside = pairs.filter(
         (F.col("x") >= F.least("x1", "x2") - r)
