@@ -226,19 +226,27 @@ def _salt(pts: DataFrame, seg_cells: DataFrame, rows_per_task: int) -> tuple[Dat
     return salted_pts, salted_segs
 
 
-def corridor_candidates(points: DataFrame, segments: DataFrame, keys: Sequence[str], radius: str = "buffer_m", cell: float = DEFAULT_CELL) -> DataFrame:
+def corridor_candidates(
+    points: DataFrame,
+    segments: DataFrame,
+    keys: Sequence[str],
+    radius: str = "buffer_m",
+    cell: float = DEFAULT_CELL,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Pairs of segment and crash whose point lies in the segment's padded box, ends included."""
     keys = list(keys)
     cols = list(dict.fromkeys([*keys, "seq", radius, "x1", "y1", "x2", "y2"]))
     seg = box_cells(segments.select(*cols), radius, cell).select(*cols, F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
     seg = materialize(seg)
     pts = _point_cells(points.select("crash_id", "x", "y"), cell)
-    if rows_at_most(seg, MAX_BROADCAST_ROWS):
+    if rows_at_most(seg, max_broadcast_rows):
         pairs = pts.join(F.broadcast(seg), ["cx", "cy"])
     else:
         if not is_unique(points):
             pts = pts.dropDuplicates(["crash_id"])
-        pts, seg = _salt(pts, seg, ROWS_PER_TASK)
+        pts, seg = _salt(pts, seg, rows_per_task)
         pairs = pts.join(seg, ["cx", "cy", "salt"])
     r = F.col(radius)
     inside = pairs.filter(

@@ -192,3 +192,15 @@ def test_numbering_within_a_hot_key_matches_a_window(spark):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("trip_id").orderBy("crash_id")).cast("int"))
     got = number_within(df, "trip_id", "crash_id").select(*want.columns)
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_candidate_paths_agree(spark, sf001):
+    from crashscope.operators.corridor import corridor_candidates
+    from crashscope.sources import tables as src
+
+    rv, trips, crashes = (src.read_route_vertices(spark, sf001), src.read_trips(spark, sf001), src.read_crashes(spark, sf001))
+    segments = given_routes.radius_segments(rv, trips)
+    points = crash_points(crashes)
+    base = sorted(corridor_candidates(points, segments, ["trip_id"]).collect())
+    shuffled = sorted(corridor_candidates(points, segments, ["trip_id"], max_broadcast_rows=0, rows_per_task=5).collect())
+    assert len(base) > 0 and shuffled == base
