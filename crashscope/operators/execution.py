@@ -70,6 +70,31 @@ def skew_join(left, right, keys, how: str = "inner", salt_from: str | None = Non
 MAX_BROADCAST_OFFSETS = 1_000_000
 
 
+# A key with more rows than this is numbered across range partitions.
+NUMBER_ROWS_PER_TASK = 5_000_000
+
+
+def number_rows(df, key: str, order: str, out: str = "pos", rows_per_task: int = NUMBER_ROWS_PER_TASK):
+    """Number rows 1, 2, ... within each key by ascending order; (key, order) identifies a row.
+
+    Keys with at most rows_per_task rows are numbered by a window, one task
+    per key. Keys above it (found with a partial count; at most rows /
+    rows_per_task of them) are numbered across range partitions by
+    number_within, so no task holds more than its share of a huge key.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
+    heavy = counts.filter(F.col("_rows") > rows_per_task).select(key)
+    by_window = F.row_number().over(Window.partitionBy(key).orderBy(order)).cast("int")
+    if rows_at_most(heavy, 0):
+        return df.withColumn(out, by_window)
+    heavy = F.broadcast(heavy)
+    light = df.join(heavy, key, "left_anti").withColumn(out, by_window)
+    return light.unionByName(number_within(df.join(heavy, key, "left_semi"), key, order, out))
+
+
 def number_within(df, key: str, order: str, out: str = "pos"):
     """Number rows 1, 2, ... within each key by ascending order, without one task per key.
 

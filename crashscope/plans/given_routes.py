@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashscope.functions.text import one_decimal_text
 from crashscope.operators.corridor import corridor_candidates as candidate_pairs
 from crashscope.operators.corridor import corridor_hits, crash_points
-from crashscope.operators.execution import materialize, number_within, rows_at_most
+from crashscope.operators.execution import materialize, number_rows, rows_at_most
 from crashscope.operators.filters import distinct_crashes
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
@@ -90,10 +90,10 @@ def corridor_crashes(route_vertices: DataFrame, trips: DataFrame, crashes: DataF
 def ordered_hits(hits: DataFrame, key: str = "trip_id") -> DataFrame:
     """pos numbers each route's hits by ascending crash_id, the source-row order.
 
-    The numbering is spread over range partitions, so a route with a very
-    large number of hits is not numbered in a single task.
+    A route with a very large number of hits is numbered across range
+    partitions instead of in a single task (see number_rows).
     """
-    return number_within(hits, key, "crash_id", "pos")
+    return number_rows(hits, key, "crash_id", "pos")
 
 
 def routed_trips(route_vertices: DataFrame, trips: DataFrame) -> DataFrame:

@@ -204,3 +204,18 @@ def test_candidate_paths_agree(spark, sf001):
     base = sorted(corridor_candidates(points, segments, ["trip_id"]).collect())
     shuffled = sorted(corridor_candidates(points, segments, ["trip_id"], max_broadcast_rows=0, rows_per_task=5).collect())
     assert len(base) > 0 and shuffled == base
+
+
+def test_hybrid_numbering_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from crashscope.operators.execution import number_rows
+
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 97).alias("trip_id"),
+        (F.col("id") * 7919 % 1000003).alias("crash_id"),
+    ).dropDuplicates(["trip_id", "crash_id"])
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("trip_id").orderBy("crash_id")).cast("int"))
+    for limit in (1000, 10**9):
+        got = number_rows(df, "trip_id", "crash_id", rows_per_task=limit).select(*want.columns)
+        assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
