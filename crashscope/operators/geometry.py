@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import round_half_even_1
+from crashscope.operators.execution import number_within, rows_at_most
 
 SEGMENT_COLUMNS = ("seq", "x1", "y1", "x2", "y2")
 
@@ -46,19 +47,36 @@ def path_columns(df: DataFrame, vertices: str, keys: Sequence[str]) -> DataFrame
     )
 
 
-def route_segments(route_vertices: DataFrame) -> DataFrame:
+# A route with more vertices than this is cut into segments across tasks.
+VERTICES_PER_TASK = 5_000_000
+
+
+def route_segments(route_vertices: DataFrame, vertices_per_task: int = VERTICES_PER_TASK) -> DataFrame:
     """One row per pair of consecutive vertices of each supplied route, projected.
 
     seq is the first vertex's seq; the next vertex is the next higher seq, so
     gaps do not matter. A one-vertex route has no segment; zero-length
     segments from repeated coordinates are kept.
 
-    Repeated (trip_id, seq) rows are identical and sort next to each other, so
-    the pair a repeat forms with its twin (same seq) is dropped; the window is
-    the only shuffle.
+    Ordinary routes use a window over the trip ordered by seq; repeated
+    (trip_id, seq) rows are identical and sort next to each other, so the pair
+    a repeat forms with its twin (same seq) is dropped and the window is the
+    only shuffle. Routes with more than vertices_per_task vertices (found by a
+    partial count) are numbered across range partitions and each vertex is
+    joined to the next by (trip_id, number), so no task holds a whole huge route.
     """
-    w = Window.partitionBy("trip_id").orderBy("seq")
     projected = route_vertices.select("trip_id", "seq", mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
+    counts = route_vertices.groupBy("trip_id").agg(F.count("*").alias("_n"))
+    heavy = counts.filter(F.col("_n") > vertices_per_task).select("trip_id")
+    if rows_at_most(heavy, 0):
+        return _window_segments(projected)
+    heavy = F.broadcast(heavy)
+    light = _window_segments(projected.join(heavy, "trip_id", "left_anti"))
+    return light.unionByName(_joined_segments(projected.join(heavy, "trip_id", "left_semi")))
+
+
+def _window_segments(projected: DataFrame) -> DataFrame:
+    w = Window.partitionBy("trip_id").orderBy("seq")
     nxt = projected.select(
         "trip_id",
         "seq",
@@ -71,6 +89,13 @@ def route_segments(route_vertices: DataFrame) -> DataFrame:
     return nxt.filter(F.col("seq2").isNotNull() & (F.col("seq2") != F.col("seq"))).drop("seq2")
 
 
+def _joined_segments(projected: DataFrame) -> DataFrame:
+    numbered = number_within(projected.dropDuplicates(["trip_id", "seq"]), "trip_id", "seq", "k")
+    first = numbered.select("trip_id", "seq", F.col("x").alias("x1"), F.col("y").alias("y1"), "k")
+    second = numbered.select("trip_id", (F.col("k") - 1).alias("k"), F.col("x").alias("x2"), F.col("y").alias("y2"))
+    return first.join(second, ["trip_id", "k"]).select("trip_id", "seq", "x1", "y1", "x2", "y2")
+
+
 def segments_from_paths(paths: DataFrame, vertices: str, keys: Sequence[str]) -> DataFrame:
     """Segments of routes held as ordered vertex arrays, built inside each row."""
     v = F.col(vertices)

@@ -219,3 +219,12 @@ def test_hybrid_numbering_matches_a_window(spark):
     for limit in (1000, 10**9):
         got = number_rows(df, "trip_id", "crash_id", rows_per_task=limit).select(*want.columns)
         assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_huge_route_segments_match_the_window(spark, sf001):
+    from crashscope.sources import tables as src
+
+    rv = src.read_route_vertices(spark, sf001)
+    want = route_segments(rv)
+    got = route_segments(rv, vertices_per_task=5)
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
