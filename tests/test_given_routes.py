@@ -28,3 +28,23 @@ def test_matches_sql(spark, data_root, folder, name):
     data_dir = table_folder(data_root, folder)
     job, query = CASES[name]
     assert_same(job(spark, data_dir), data_dir, query)
+
+
+def test_polygon_buffer_stays_within_the_edge_band(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from crashscope.operators.corridor import corridor_hits, crash_points
+    from crashscope.plans import given_routes
+    from crashscope.sources import tables as src
+
+    rv, trips, crashes = src.read_route_vertices(spark, sf001), src.read_trips(spark, sf001), src.read_crashes(spark, sf001)
+    poly = jobs.corridor_join_buffer_polygon(spark, sf001)
+    segments = given_routes.radius_segments(rv, trips)
+    # Distances up to the radius, with each trip's radius.
+    measured = corridor_hits(crash_points(crashes), segments, ["trip_id"], with_distance=True).join(
+        given_routes.trip_radius(trips), "trip_id"
+    )
+    deep = measured.filter(F.col("distance") < 0.998 * F.col("buffer_m")).select("trip_id", "crash_id")
+    assert deep.exceptAll(poly).count() == 0
+    assert poly.exceptAll(measured.select("trip_id", "crash_id")).count() == 0
+    assert poly.count() > 0
