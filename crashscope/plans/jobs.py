@@ -364,7 +364,13 @@ def route_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashscope.streaming import route_check_stream as stream
 
     root = caches.work_root(spark, "route_check_stream")
-    trips_stream = stream.trip_stream(spark, data_dir, file_pattern=f"{src.TRIPS}.parquet")
+    table = src.table_path(data_dir, src.TRIPS)
+    files = spark.read.parquet(table).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{src.TRIPS}.parquet"):
+        # A single-file table: watch its folder for that file name.
+        trips_stream = stream.trip_stream(spark, data_dir, file_pattern=f"{src.TRIPS}.parquet")
+    else:
+        trips_stream = stream.trip_stream(spark, table)
     query = stream.start_route_check_stream(
         trips_stream,
         src.read_crashes(spark, data_dir),
