@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crashscope.functions.polyline import decode_geometry
+from crashscope.functions.polyline import BLOCK_PAIRS, decode_geometry
 from crashscope.operators.corridor import corridor_hits, crash_points, project_mercator
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.plans import given_routes
@@ -168,6 +168,14 @@ def test_decoding_inverts_encoding(spark, pts):
     assert [(p.lat, p.lon) for p in got] == points
 
 
+@pytest.mark.parametrize("n", [1, BLOCK_PAIRS - 1, BLOCK_PAIRS, BLOCK_PAIRS + 1, 3 * BLOCK_PAIRS + 17])
+def test_decoding_long_routes_across_blocks(spark, n):
+    points = [((i * 7919 % 17_999_999 - 8_999_999) / 1e5, (i * 104729 % 35_999_999 - 17_999_999) / 1e5) for i in range(n)]
+    got = decode(spark, encode(points))
+    assert [p.seq for p in got] == list(range(n))
+    assert [(p.lat, p.lon) for p in got] == points
+
+
 def test_skew_join_splits_hot_keys_and_keeps_rows(spark):
     from crashscope.operators.execution import skew_join
 
