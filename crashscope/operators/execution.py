@@ -1,36 +1,50 @@
-"""Materialising small intermediate tables and checking their size.
-
-A side of a join is broadcast only after its row count has been measured
-against a limit. When the session names a checkpoint folder
-(spark.checkpoint.dir, a shared folder on a cluster), the measured table is
-first written there as Parquet and read back: it is computed once, counting it
-reads the stored copy, later joins reuse it, and the lineage is cut so a lost
-executor never recomputes it. (DataFrame.checkpoint would compute an
-unpersisted input twice: once for its job and once to write the files.)
+"""Storing intermediate tables, checking their size and splitting hot keys.
+
+A table that is used twice, or whose size decides how it is joined, is first
+written as Parquet to the session's checkpoint folder (spark.checkpoint.dir, a
+shared folder on a cluster) and read back: it is computed once, every later use
+reads the same rows, and the lineage is cut so a lost executor never recomputes
+it. (DataFrame.checkpoint would compute an unpersisted input twice: once for its
+job and once to write the files.)
 """
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    return df.sparkSession.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; in local mode a new temporary one where none is set."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="crashscope-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store df as a Parquet table in the session's checkpoint folder and read it back.
 
-    Without a checkpoint folder df is returned as it is.
+    The table is removed when the Python process ends.
     """
-    base = checkpoint_dir(df)
-    if not base:
-        return df
-    path = f"{base.rstrip('/')}/crashscope-tables/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/crashscope-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    try:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    except Exception:  # the session's JVM is already gone; the folder stays for the cluster's own clean-up
+        pass
 
 
 def rows_at_most(df: DataFrame, limit: int) -> bool:
