@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashscope.llm.packing import pack_documents
 from crashscope.llm.quality import hard_failure, judge_quality
+from crashscope.llm.sharding import assign_shards
+from crashscope.llm.simhash import near_duplicate_groups
+
+END_OF_TEXT = 2
+SHARDS = 8
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +32,39 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (~failed & m.verdict).alias("kept"),
         m.p_good.alias("p_good"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near-duplicates, named by the smallest doc_id."""
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of eight shards of near-equal bytes that keep equal texts together."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    placed = assign_shards(docs, SHARDS, F.col("text_hash"), F.col("size"), F.col("doc_id"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document's tokens, each a sequence of its own, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    piece = F.col("piece")
+    return pack_documents(docs, tokenizer, END_OF_TEXT).select(
+        "doc_id",
+        piece.start.alias("start"),
+        piece.length.alias("length"),
+        F.crc32(piece.ids).alias("ids_crc32"),
+        piece.doc_tokens.alias("doc_tokens"),
+        piece.sequence_id.alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+    )
