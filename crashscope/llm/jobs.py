@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashscope.llm.licenses import labels, scan_licenses
+from crashscope.llm.mixing import mix_sources
 from crashscope.llm.packing import pack_documents
 from crashscope.llm.quality import hard_failure, judge_quality
 from crashscope.llm.sharding import assign_shards
 from crashscope.llm.simhash import near_duplicate_groups
+from crashscope.llm.token_counts import token_count
 
 END_OF_TEXT = 2
 SHARDS = 8
@@ -68,3 +71,34 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         piece.sequence_id.alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return _table(spark, data_dir, "documents").select("doc_id", token_count("text", model).alias("n_tokens"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with large sources thinned out and small ones repeated, in random order.
+
+    A source's share goes with the square root of its size.
+    """
+    return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document: places of the phrases, and labels of both."""
+    found = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    matches = F.col("licenses.matches")
+    phrases = F.filter(matches, lambda m: m.phrase)
+    return found.select(
+        "doc_id",
+        F.col("licenses.n_words").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases.first_word).alias("first_word"),
+        F.array_max(phrases.first_word).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches.containment), F.lit(0.0)).alias("score"),
+    )
