@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashscope.llm.licenses import labels, scan_licenses
 from crashscope.llm.mixing import mix_sources
+from crashscope.llm.nearest import nearest_neighbours
 from crashscope.llm.packing import pack_documents
 from crashscope.llm.quality import hard_failure, judge_quality
 from crashscope.llm.sharding import assign_shards
@@ -102,3 +103,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(matches).alias("labels"),
         F.coalesce(F.array_max(matches.containment), F.lit(0.0)).alias("score"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
