@@ -8,6 +8,7 @@ training draws its batches from one length at a time (column ``length``).
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 import numpy as np
@@ -15,38 +16,80 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from crashscope.llm.texts import as_bytes
 
 ID_BYTES = 4
 #: Words whose ids a Python worker remembers, about 150 MB; above it starts afresh.
 KNOWN_WORDS = 600_000
+#: Texts whose new words are encoded in one call.
+TEXTS_AT_ONCE = 500
+
+
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A word of ASCII or Latin-1 letters, with or without ASCII punctuation behind it.
+_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-;=-@\[-`{{-~]*)")
+_LOWER_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+_WORDS_PER_CALL = 1000
 
 
 class WordCoder:
     """Token ids of whole texts, encoding each different word once.
 
-    Right for tokenizers that drop white space and never join words across it: the
-    ids of a text are then the ids of its words in order.
+    Right for tokenizers that lower-case texts, drop white space, and never join
+    words across it or letters with punctuation: the ids of a text are then the
+    ids of its words in order, and those of a word are the ids of its letters
+    and of the marks behind them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # For words that are lower-case letters already, cutting at spaces is all the preparation needed.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, data: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = data.split()
-        if new := set(words).difference(self.known):
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        out = []
+        for part in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [t.split() for t in texts[part : part + TEXTS_AT_ONCE]]
+            distinct = set().union(*words)
+            new = distinct.difference(self.known)
             if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, set(words)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        for word, encoded in zip(words, found):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+                self.known, new = {}, distinct
+            self._learn(new)
+            out += [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return out
+
+    def _learn(self, words: set[bytes]) -> None:
+        split = {}
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            plain = _PLAIN_WORD.fullmatch(text)
+            split[word] = (plain[1].lower(), plain[2]) if plain else (text, "")
+        parts = {p: self.known.get(p.encode()) for pair in split.values() for p in pair}
+        new = [p for p, ids in parts.items() if ids is None]
+        letters = [p for p in new if _LOWER_LETTERS.fullmatch(p)]
+        for i in range(0, len(letters), _WORDS_PER_CALL):
+            some = letters[i : i + _WORDS_PER_CALL]
+            parts.update(zip(some, self._encode_letters(some)))
+        others = [p for p in new if parts[p] is None]
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        parts.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        self.known.update((w, parts[core] + parts[marks]) for w, (core, marks) in split.items())
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text and cut its ids behind the ids that end a word."""
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
 @cache
@@ -61,7 +104,7 @@ def token_ids(text: str, tokenizer_path: str) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         coder = word_coder(tokenizer_path)
-        return pa.array([coder.encode(x.as_py() or b"") for x in texts], pa.binary())
+        return pa.array(coder.encode([x or b"" for x in texts.to_pylist()]), pa.binary())
 
     return ids(as_bytes(text))
 
