@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashscope.llm.licenses import labels, scan_licenses
+from crashscope.llm.line_dedup import repeated_lines, row_key
 from crashscope.llm.mixing import mix_sources
 from crashscope.llm.nearest import nearest_neighbours
 from crashscope.llm.packing import pack_documents
@@ -108,3 +109,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of the lines that each document loses because it repeats lines kept elsewhere."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", row_key("doc_id", "text").alias("row"))
+    found = docs.select("doc_id", "row").join(repeated_lines(docs), "row", "left")
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return found.select("doc_id", F.size(removed).alias("n_removed"), removed.alias("removed_lines"))
