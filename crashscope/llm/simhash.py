@@ -105,3 +105,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     named = linked.join(lowest, "component").select("fingerprint", "lowest")
     firsts = prints.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "first").alias("component_id"))
     return rows.join(firsts, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """docs with one row of each group: that with the smallest doc_id (a null comes first).
+
+    Of rows that agree in doc_id and text, one stays.
+    """
+    row = F.xxhash64(doc_id, text)
+    named = docs.select(F.struct(F.col(doc_id).alias("id"), row.alias("row")).alias("doc_id"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(named, shingle_words=shingle_words)
+    goes = F.col("doc_id") != F.col("component_id")
+    verdicts = groups.groupBy(F.col("doc_id.row").alias("_row")).agg(F.max(goes).alias("_goes"), F.count("*").alias("_copies"))
+    joined = docs.withColumn("_row", row).join(materialize(verdicts.filter("_goes or _copies > 1")), "_row", "left")
+    single = joined.filter("_goes is null")
+    copies = joined.filter("not _goes").dropDuplicates(["_row"])
+    return single.unionByName(copies).select(*docs.columns)
