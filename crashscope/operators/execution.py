@@ -13,10 +13,14 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_stored: dict[int, tuple[weakref.ref, str]] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode a new temporary one where none is set."""
     context = spark.sparkContext
@@ -30,13 +34,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Store df as a Parquet table in the session's checkpoint folder and read it back.
 
-    The table is removed when the Python process ends.
+    The table is removed by discard, or when the Python process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/crashscope-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     atexit.register(_remove, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _stored[id(stored)] = (weakref.ref(stored), path)
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that materialize has stored, when nothing will read it again."""
+    known, path = _stored.pop(id(stored), (None, ""))
+    if known and known() is stored:
+        _remove(stored.sparkSession, path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
