@@ -12,6 +12,7 @@ from crashscope.llm.line_dedup import repeated_lines, row_key
 from crashscope.llm.mixing import mix_sources
 from crashscope.llm.nearest import nearest_neighbours
 from crashscope.llm.packing import pack_documents
+from crashscope.llm.passages import shared_passages
 from crashscope.llm.quality import hard_failure, judge_quality
 from crashscope.llm.sharding import assign_shards
 from crashscope.llm.simhash import near_duplicate_groups
@@ -117,3 +118,8 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", "row").join(repeated_lines(docs), "row", "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return found.select("doc_id", F.size(removed).alias("n_removed"), removed.alias("removed_lines"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return shared_passages(_table(spark, data_dir, "documents"))
