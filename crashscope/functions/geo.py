@@ -28,23 +28,6 @@ CLUSTER_CELL_PX = 80
 DEFAULT_ZOOMS = tuple(range(0, 19))
 
 
-# Reported precision of computed values: mean degrees to 6 decimals (about
-# 0.1 m) and projected metres to the centimetre. Internal computations keep
-# full precision; copied coordinates are never rounded.
-DEGREE_DECIMALS = 6
-METRE_DECIMALS = 2
-
-
-def mean_degrees(c: Column) -> Column:
-    """A computed mean in degrees at its reported precision."""
-    return F.round(c, DEGREE_DECIMALS)
-
-
-def projected_metres(c: Column) -> Column:
-    """A computed projected coordinate at its reported precision."""
-    return F.round(c, METRE_DECIMALS)
-
-
 def valid_point(lat: Column | str, lon: Column | str) -> Column:
     """True when both degrees are present, not NaN and on the globe.
 

@@ -17,10 +17,9 @@ with every segment. Instead both sides get grid cells of side ``cell``:
 An equi-join on the cell finds the candidates and the exact distance test
 refines them. The segment side is broadcast when its measured row count is
 under ``max_broadcast_rows``, so the crash table is never shuffled; otherwise
-both sides are shuffled on the cell, and cells holding more than
-``rows_per_task`` crashes are split by a salt taken from the crash_id, with the
-segment rows of those cells copied once per salt (repeated crash rows are
-collapsed first, so copies of one crash cannot crowd a cell). Repeated crash rows and a
+both sides are shuffled on the cell, and cells in which very many pairs meet are
+split on both sides, crashes by crash_id and segments by route (repeated crash
+rows are collapsed first, so copies of one crash cannot crowd a cell). Repeated crash rows and a
 crash near several segments of one route give duplicate pairs; they all share
 the crash's cell and salt, so the final de-duplication groups on the join key
 too and needs no further shuffle after a shuffled join.
@@ -29,7 +28,7 @@ too and needs no further shuffle after a shuffled join.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ from crashscope.operators.filters import is_unique
 
 DEFAULT_CELL = 1000.0
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_TASK = 5_000_000
+ROWS_PER_TASK = 5_000
 # Padding added to a box before listing its cells, so rounding in the piece
 # end points can never leave a corridor point outside every listed cell.
 CELL_PAD = 1e-6
@@ -185,7 +184,7 @@ def corridor_hits(
         # repeated many times cannot crowd one task.
         if not is_unique(points):
             pts = pts.dropDuplicates(["crash_id"])
-        pts, seg_cells = _salt(pts, seg_cells, rows_per_task)
+        pts, seg_cells = _salt(pts, seg_cells, keys, rows_per_task)
         pairs = pts.join(seg_cells, ["cx", "cy", "salt"])
         group = ["cx", "cy", "salt"]
 
@@ -204,25 +203,27 @@ def corridor_hits(
     return deduped.select(*keys, "crash_id", *carry, *(["distance"] if with_distance else []))
 
 
-def _salt(pts: DataFrame, seg_cells: DataFrame, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Split crowded cells: n salts for a cell with more than rows_per_task crashes.
+def _salt(pts: DataFrame, seg_cells: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Split cells in which more than rows_per_task squared pairs of crash and segment meet.
 
-    The crowded-cell table has at most (crash rows / rows_per_task) rows, a
-    proven bound, so it is broadcast to both sides.
+    Such a cell's crashes are dealt out by crash_id and its segments by route,
+    into shares of about rows_per_task rows; every share of one side meets every
+    share of the other under its own salt. A pair of route and crash always has the same salt.
     """
-    load = pts.groupBy("cx", "cy").agg(F.count("*").alias("n"))
-    hot = materialize(
-        load.filter(F.col("n") > rows_per_task).select(
-            "cx", "cy", F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("salts")
-        )
-    )
-    salts = F.coalesce(F.col("salts"), F.lit(1))
-    salted_pts = pts.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
-        "salt", F.pmod(F.xxhash64("crash_id"), salts).cast("int")
-    ).drop("salts")
-    salted_segs = seg_cells.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    ).drop("salts")
+    crashes = pts.groupBy("cx", "cy").agg(F.count("*").alias("n"))
+    segments = seg_cells.groupBy("cx", "cy").agg(F.count("*").alias("m"))
+    shares = [F.ceil(F.col(c) / F.lit(rows_per_task)).cast("int").alias(f"{c}_shares") for c in ("n", "m")]
+    crowded = crashes.join(segments, ["cx", "cy"]).filter(F.col("n") * F.col("m") > rows_per_task * rows_per_task)
+    # Stored, the table has a known size, by which Spark broadcasts it or not.
+    hot = materialize(crowded.select("cx", "cy", *shares))
+    n_shares, m_shares = F.coalesce("n_shares", F.lit(1)), F.coalesce("m_shares", F.lit(1))
+
+    def dealt(rows: DataFrame, own: Column, salt: Callable[[Column], Column], others: Column) -> DataFrame:
+        salts = F.transform(F.sequence(F.lit(0), others - 1), salt)
+        return rows.join(hot, ["cx", "cy"], "left").withColumn("_own", own).withColumn("salt", F.explode(salts)).drop("n_shares", "m_shares", "_own")
+
+    salted_pts = dealt(pts, F.pmod(F.xxhash64("crash_id"), n_shares).cast("int"), lambda other: F.col("_own") * m_shares + other, m_shares)
+    salted_segs = dealt(seg_cells, F.pmod(F.xxhash64(*keys), m_shares).cast("int"), lambda other: other * m_shares + F.col("_own"), n_shares)
     return salted_pts, salted_segs
 
 
@@ -246,7 +247,7 @@ def corridor_candidates(
     else:
         if not is_unique(points):
             pts = pts.dropDuplicates(["crash_id"])
-        pts, seg = _salt(pts, seg, rows_per_task)
+        pts, seg = _salt(pts, seg, keys, rows_per_task)
         pairs = pts.join(seg, ["cx", "cy", "salt"])
     r = F.col(radius)
     inside = pairs.filter(

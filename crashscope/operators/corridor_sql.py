@@ -50,11 +50,11 @@ rsegs AS (SELECT segs.*, radii.buffer_m FROM segs JOIN radii USING (trip_id)),
 hits AS (SELECT DISTINCT trip_id, crash_id FROM pairs WHERE distance < radius)"""
 
 ROUTE_SEGMENTS = f"""WITH {SEGMENTS}
-SELECT trip_id, seq, round(x1, 2) AS x1, round(y1, 2) AS y1, round(x2, 2) AS x2, round(y2, 2) AS y2 FROM segs"""
+SELECT trip_id, seq, x1 AS x1, y1 AS y1, x2 AS x2, y2 AS y2 FROM segs"""
 
 ROUTE_CORRIDORS = f"""WITH {SEGMENTS}, {RADII}
-SELECT trip_id, seq, buffer_m, round(least(x1, x2) - buffer_m, 2) AS min_x, round(least(y1, y2) - buffer_m, 2) AS min_y,
-       round(greatest(x1, x2) + buffer_m, 2) AS max_x, round(greatest(y1, y2) + buffer_m, 2) AS max_y
+SELECT trip_id, seq, buffer_m, least(x1, x2) - buffer_m AS min_x, least(y1, y2) - buffer_m AS min_y,
+       greatest(x1, x2) + buffer_m AS max_x, greatest(y1, y2) + buffer_m AS max_y
 FROM segs JOIN radii USING (trip_id)"""
 
 ROUTE_LENGTH = f"""WITH {SEGMENTS}

@@ -61,8 +61,8 @@ def _remove(spark: SparkSession, path: str) -> None:
 
 
 def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when df has no more than limit rows; stops counting past the limit."""
-    return df.limit(limit + 1).count() <= limit
+    """True when df has no more than limit rows; best asked of a stored table."""
+    return df.count() <= limit
 
 
 # A key with more left rows than this is split across tasks by skew_join.

@@ -39,8 +39,8 @@ def escaped(col: str) -> str:
 VIEW_COUNT = f"SELECT count(DISTINCT crash_id) AS deaths FROM crashes WHERE {DEFAULT_VIEW}"
 
 VIEW_CENTER = f"""
-SELECT round(avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END), 6) AS center_lat,
-       round(avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END), 6) AS center_lon
+SELECT avg(CASE WHEN (isfinite(LATITUDE) OR isinf(LATITUDE)) THEN LATITUDE END) AS center_lat,
+       avg(CASE WHEN (isfinite(LONGITUDE) OR isinf(LONGITUDE)) THEN LONGITUDE END) AS center_lon
 FROM {DISTINCT_CRASHES} WHERE {DEFAULT_VIEW}"""
 
 DETAIL_LEVEL = f"""
@@ -106,11 +106,11 @@ c AS (
   SELECT zoom, CAST(floor(x / (80 * 2 * pi() * 6378137.0 / 256 / pow(2, zoom))) AS BIGINT) AS cx,
          CAST(floor(y / (80 * 2 * pi() * 6378137.0 / 256 / pow(2, zoom))) AS BIGINT) AS cy, LATITUDE, LONGITUDE
   FROM p, z)
-SELECT zoom, cx, cy, count(*) AS points, round(avg(LATITUDE), 6) AS lat, round(avg(LONGITUDE), 6) AS lon
+SELECT zoom, cx, cy, count(*) AS points, avg(LATITUDE) AS lat, avg(LONGITUDE) AS lon
 FROM c GROUP BY zoom, cx, cy"""
 
 PROJECT_MERCATOR = f"""
-SELECT crash_id, round({MERC_X.format(lon='LONGITUDE')}, 2) AS x, round({MERC_Y.format(lat='LATITUDE')}, 2) AS y
+SELECT crash_id, {MERC_X.format(lon='LONGITUDE')} AS x, {MERC_Y.format(lat='LATITUDE')} AS y
 FROM {DISTINCT_CRASHES} WHERE {VALID_POINT}"""
 
 CRASH_QUALITY_REPORT = f"""WITH d AS {DISTINCT_CRASHES}

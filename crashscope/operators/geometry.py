@@ -25,13 +25,12 @@ SEGMENT_COLUMNS = ("seq", "x1", "y1", "x2", "y2")
 def route_paths(route_vertices: DataFrame) -> DataFrame:
     """One row per trip: its path as {lon, lat} and {lat, lon} lists in seq order, and start.
 
-    Repeated (trip_id, seq) rows are identical, so array_distinct removes them
-    inside the one grouping by trip.
+    Repeated (trip_id, seq) rows are identical and stand next to each other once
+    a trip's vertices are sorted, where one pass drops them.
     """
-    grouped = route_vertices.groupBy("trip_id").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("seq", "lon", "lat")))).alias("v")
-    )
-    return path_columns(grouped, "v", ["trip_id"])
+    grouped = route_vertices.groupBy("trip_id").agg(F.sort_array(F.collect_list(F.struct("seq", "lon", "lat"))).alias("v"))
+    fresh = F.filter("v", lambda p, i: (i == 0) | (p["seq"] != F.get("v", i - 1)["seq"]))
+    return path_columns(grouped.withColumn("v", fresh), "v", ["trip_id"])
 
 
 def path_columns(df: DataFrame, vertices: str, keys: Sequence[str]) -> DataFrame:

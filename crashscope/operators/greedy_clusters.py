@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.functions.geo import CLUSTER_CELL_PX, DEFAULT_ZOOMS, EARTH_RADIUS, mean_degrees
+from crashscope.functions.geo import CLUSTER_CELL_PX, DEFAULT_ZOOMS, EARTH_RADIUS
 from crashscope.operators.filters import View, view_rows
 from crashscope.operators.layers import projected_points
 
@@ -158,6 +158,4 @@ def greedy_marker_clusters(crashes: DataFrame, view: View = View(), zooms: Seque
     """Greedy clusters of a view's distinct crashes with valid coordinates."""
     rows = view_rows(crashes, view, "LATITUDE", "LONGITUDE")
     clusters = greedy_clusters(rows, zooms)
-    return clusters.select(
-        "zoom", "tx", "ty", "cluster", "points", mean_degrees(F.col("lat")).alias("lat"), mean_degrees(F.col("lon")).alias("lon")
-    )
+    return clusters.select("zoom", "tx", "ty", "cluster", "points", "lat", "lon")

@@ -3,7 +3,7 @@
 The live services are replaced by tables of their stored replies. For each
 address (or routing request) the chosen reply is the latest one; among replies
 fetched at the same instant the body first in code-point order wins, null
-bodies last. The choice is a min_by aggregation, which Spark combines
+bodies last. The choice is a minimum, which Spark combines
 partially before the shuffle, so an address fetched many times costs one row
 per task. Bodies are parsed with try_parse_json into VARIANT values, so
 malformed text gives a clean "not found" or "routing failed" instead of an error.
@@ -21,7 +21,7 @@ from crashscope.functions.polyline import decode_geometry
 REQUEST_KEY = ("profile", "o_lon", "o_lat", "d_lon", "d_lat")
 # Text of a finite decimal number: optional sign, digits with an optional
 # point (or a point and digits), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INVALID_ROUTE_REPLY = "invalid route reply"
 DETAILS_CHARS = 300
 
@@ -34,9 +34,21 @@ def chosen_reply(replies: DataFrame, keys: Sequence[str], payload: Sequence[str]
         F.col("body").alias("body"),
         *[F.col(c).alias(c) for c in payload if c not in ("body", "fetched_at")],
     )
-    value = F.struct(*[F.col(c) for c in dict.fromkeys([*payload, "body", "fetched_at"])])
-    picked = replies.groupBy(*keys).agg(F.min_by(value, order).alias("r"))
-    return picked.select(*keys, "r.*")
+    picked = replies.groupBy(*keys).agg(F.min(order).alias("r"))
+    fetched_at = F.timestamp_micros(-F.col("r.age")).alias("fetched_at")
+    kept = dict.fromkeys([*payload, "body", "fetched_at"])
+    return picked.select(*keys, *[fetched_at if c == "fetched_at" else F.col("r")[c].alias(c) for c in kept])
+
+
+def whole_json(body: str) -> Column:
+    """The JSON value of a text that holds exactly one; null for anything else.
+
+    The parser stops after the first value. As an element of an array, the text
+    can only be followed by the element put behind it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
+    alone = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def _number_from(v: Column) -> Column:
@@ -58,7 +70,7 @@ def parse_places(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     The body is parsed once into a VARIANT column and each later step reads
     that column, so no expression re-parses the text.
     """
-    parsed = df.select(*keep, F.try_parse_json(F.col("body")).alias("v"))
+    parsed = df.select(*keep, whole_json("body").alias("v"))
     first = parsed.select(
         *keep,
         F.when(F.schema_of_variant("v").startswith("ARRAY"), F.variant_get("v", "$[0]", "variant")).alias("f"),
@@ -102,7 +114,7 @@ def _falsy(v: Column, kind: Column) -> Column:
 def parse_route_replies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """status, details and geometry of each router reply (status_code, body); first failing check wins."""
     keep = [c for c in keep if c not in ("status_code", "body")]
-    parsed = df.select(*keep, "status_code", "body", F.try_parse_json(F.col("body")).alias("v"))
+    parsed = df.select(*keep, "status_code", "body", whole_json("body").alias("v"))
     shaped = parsed.select(
         *keep,
         "status_code",

@@ -164,21 +164,20 @@ def trip_status_counts(status: DataFrame) -> DataFrame:
 
 
 def needed_addresses(trips: DataFrame) -> DataFrame:
-    """(trip_id, address) for both addresses of every trip that is not blank."""
+    """(trip_id, address) for each different address of every trip that is not blank."""
     rows = trips.select("trip_id", "origin", "destination").dropDuplicates(["trip_id"])
     usable = rows.filter(~(is_blank(F.col("origin")) | is_blank(F.col("destination"))))
-    return usable.select("trip_id", F.explode(F.array("origin", "destination")).alias("address"))
+    return usable.select("trip_id", F.explode(F.array_distinct(F.array("origin", "destination"))).alias("address"))
 
 
 def geocode_failures(trips: DataFrame, geocode_responses: DataFrame) -> DataFrame:
     """Needed addresses the stored replies cannot place, with the reason and the trips they block."""
     places = extract_places(geocode_responses).select("address", "found")
-    needed = needed_addresses(trips).join(places, "address", "left")
-    failed = needed.filter(~F.coalesce(F.col("found"), F.lit(False)))
-    return failed.groupBy("address").agg(
-        F.when(F.max(F.col("found").isNull()), F.lit("no_reply")).otherwise(F.lit("not_found")).alias("reason"),
-        F.count_distinct("trip_id").alias("trips"),
-    )
+    # Counted before the join, a popular address is one row there.
+    needed = needed_addresses(trips).groupBy("address").agg(F.count("*").alias("trips"))
+    failed = needed.join(places, "address", "left").filter(~F.coalesce(F.col("found"), F.lit(False)))
+    reason = F.when(F.col("found").isNull(), F.lit("no_reply")).otherwise(F.lit("not_found"))
+    return failed.select("address", reason.alias("reason"), "trips")
 
 
 def pending_route_requests(trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame) -> DataFrame:
@@ -186,5 +185,5 @@ def pending_route_requests(trips: DataFrame, geocode_responses: DataFrame, route
     ends = resolve_endpoints(trips, extract_places(geocode_responses))
     resolved = ends.filter(~F.col("is_blank") & has_all_coordinates())
     answered = route_responses.select(*REQUEST_KEY).distinct()
-    waiting = resolved.join(answered, list(REQUEST_KEY), "left_anti")
-    return waiting.groupBy(*REQUEST_KEY).agg(F.count_distinct("trip_id").alias("trips"))
+    waiting = resolved.groupBy(*REQUEST_KEY).agg(F.count("*").alias("trips"))
+    return waiting.join(answered, list(REQUEST_KEY), "left_anti")

@@ -76,3 +76,31 @@ def monthly_batches(replies: DataFrame) -> list[DataFrame]:
     month = F.date_trunc("month", F.col("fetched_at"))
     months = [r[0] for r in replies.select(month.alias("m")).distinct().orderBy(F.col("m").desc()).collect()]
     return [replies.filter(month == F.lit(m)) for m in months]
+
+
+def compact_replies(geocode_responses: DataFrame, route_responses: DataFrame) -> DataFrame:
+    """The one stored reply that counts per address and per routing request.
+
+    store is 'geocode' or 'route', columns that only the other store has are
+    null, and dropped counts the key's other stored rows. The latest reply
+    stays; ties go to the body first in code-point order, then to the lowest
+    status_code, nulls last in both. A popular key is one row per task before the shuffle.
+    """
+
+    def kept(replies: DataFrame, store: str, keys: Sequence[str]) -> DataFrame:
+        order = F.struct(
+            (-F.unix_micros("fetched_at")).alias("age"),
+            F.col("body").isNull().alias("no_body"),
+            "body",
+            F.col("status_code").isNull().alias("no_status"),
+            "status_code",
+        )
+        best = replies.groupBy(*keys).agg(F.min(order).alias("r"), (F.count("*") - 1).alias("dropped"))
+        return best.select(
+            F.lit(store).alias("store"), *keys, "r.status_code", "r.body", F.timestamp_micros(-F.col("r.age")).alias("fetched_at"), "dropped"
+        )
+
+    both = kept(geocode_responses, "geocode", ["address"]).unionByName(
+        kept(route_responses, "route", REQUEST_KEY), allowMissingColumns=True
+    )
+    return both.select("store", "address", *REQUEST_KEY, "status_code", "body", "fetched_at", "dropped")

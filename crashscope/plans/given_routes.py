@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashscope.functions.text import one_decimal_text
 from crashscope.operators.corridor import corridor_candidates as candidate_pairs
 from crashscope.operators.corridor import corridor_hits, crash_points
-from crashscope.operators.execution import materialize, number_rows, rows_at_most
+from crashscope.operators.execution import materialize, number_rows, rows_at_most, skew_join
 from crashscope.operators.filters import distinct_crashes
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
@@ -67,7 +67,7 @@ MAX_BROADCAST_HIT_IDS = 2_000_000
 def hit_records(hits: DataFrame, crashes: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_HIT_IDS) -> DataFrame:
     """Hits with every column of their crash; only hit crashes are read in full.
 
-    The hits are stored first (when a checkpoint folder is set) and their
+    The hits are stored first and their
     distinct crash_ids counted: up to max_broadcast_ids they are broadcast to a
     semi join, so the wide crash table is filtered where it is read and never
     shuffled whole; beyond that both sides are shuffled on crash_id.
@@ -77,7 +77,8 @@ def hit_records(hits: DataFrame, crashes: DataFrame, max_broadcast_ids: int = MA
     if rows_at_most(ids, max_broadcast_ids):
         ids = F.broadcast(ids)
     records = distinct_crashes(crashes.join(ids, "crash_id", "left_semi"), *crashes.columns)
-    return hits.join(records, "crash_id")
+    # A crash on a popular street can be a hit of very many trips.
+    return skew_join(hits, records, ["crash_id"], salt_from="trip_id")
 
 
 def corridor_crashes(route_vertices: DataFrame, trips: DataFrame, crashes: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from crashscope.operators import filters as flt
 from crashscope.operators import greedy_clusters, layers, quality, replies, summaries, trips
 from crashscope.operators import geometry
-from crashscope.functions.geo import projected_metres
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
 from crashscope.plans import explore as exp
@@ -115,13 +114,8 @@ def factor_counts_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- supplied routes -----------------------------------------------------
 
 
-def _metres(df: DataFrame, *cols: str) -> DataFrame:
-    """Report computed projected coordinates to the centimetre."""
-    return df.select(*[projected_metres(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def project_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metres(project_points(src.read_crashes(spark, data_dir)), "x", "y")
+    return project_points(src.read_crashes(spark, data_dir))
 
 
 def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +123,13 @@ def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metres(geometry.route_segments(src.read_route_vertices(spark, data_dir)), "x1", "y1", "x2", "y2")
+    return geometry.route_segments(src.read_route_vertices(spark, data_dir))
 
 
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = geometry.route_segments(src.read_route_vertices(spark, data_dir))
     corridors = geometry.route_corridors(segments, src.read_trips(spark, data_dir))
-    return _metres(corridors, "min_x", "min_y", "max_x", "max_y")
+    return corridors
 
 
 def route_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +184,12 @@ def hits_by_buffer_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return given_routes.hits_by_buffer_width(src.read_route_vertices(spark, data_dir), src.read_crashes(spark, data_dir))
 
 
-def given_route_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return given_routes.given_route_check(*_given(spark, data_dir))
+def given_route_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One summary row per supplied route; with out_dir, the summary and the hits are written there."""
+    if not out_dir:
+        return given_routes.given_route_check(*_given(spark, data_dir))
+    given_routes.write_given_route_check(*_given(spark, data_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 # ---- trips and stored replies --------------------------------------------
@@ -209,8 +207,13 @@ def geocode_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.geocode_trips(src.read_trips(spark, data_dir), src.read_geocode_responses(spark, data_dir))
 
 
-def resolve_trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.resolve_trip_endpoints(src.read_trips(spark, data_dir), src.read_geocode_responses(spark, data_dir))
+def resolve_trip_endpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both end points of every trip; with out_dir, the table is written there."""
+    inputs = src.read_trips(spark, data_dir), src.read_geocode_responses(spark, data_dir)
+    if not out_dir:
+        return trips.resolve_trip_endpoints(*inputs)
+    trips.write_trip_endpoints(*inputs, out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def extract_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +255,17 @@ def _route_inputs(spark, data_dir):
     return (src.read_crashes(spark, data_dir), *_replies(spark, data_dir))
 
 
-def route_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rc.route_check(*_route_inputs(spark, data_dir))
+def route_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One summary row per trip; with out_dir, the summary, hits and paths are written there."""
+    inputs = _route_inputs(spark, data_dir)
+    if not out_dir:
+        return rc.route_check(*inputs)
+    rc.write_route_check(rc.route_check_tables(*inputs), inputs[0], out_dir)
+    return spark.read.parquet(f"{out_dir}/summary")
+
+
+def route_danger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.route_danger_profile(*_route_inputs(spark, data_dir))
 
 
 def route_check_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +295,14 @@ def route_check_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- explore pages and precomputed site tables ----------------------------
 
 
-def explore_view(spark, data_dir, state=DEFAULT_STATE, years: Years = ALL_YEARS, factors=()) -> DataFrame:
-    return exp.explore(src.read_crashes(spark, data_dir), _view(state, years, factors)).summary
+def explore_view(
+    spark, data_dir, state=DEFAULT_STATE, years: Years = ALL_YEARS, factors=(), out_dir: str | None = None
+) -> DataFrame:
+    """The summary of a view; with out_dir, its top factors, map layer and legend are written there too."""
+    view = exp.explore(src.read_crashes(spark, data_dir), _view(state, years, factors))
+    if out_dir:
+        exp.write_explore(view, out_dir)
+    return view.summary
 
 
 def state_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,8 +325,23 @@ def clusters_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.clusters_by_state(src.read_crashes(spark, data_dir))
 
 
-def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exp.map_layers(src.read_crashes(spark, data_dir))
+def publish_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The map layer of every view; with out_dir, published there whole, so an emptied view loses its old layer."""
+    found = exp.map_layers(src.read_crashes(spark, data_dir))
+    return _published(found, out_dir, ["view"])
+
+
+def publish_map_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every crash in its map tile; with out_dir, published there in one folder per zoom, sorted by tile."""
+    found = exp.map_tiles(src.read_crashes(spark, data_dir))
+    return _published(found.repartitionByRange("zoom", "tile_x", "tile_y") if out_dir else found, out_dir, ["zoom"])
+
+
+def _published(table: DataFrame, out_dir: str | None, folders: list[str]) -> DataFrame:
+    if not out_dir:
+        return table
+    pub.publish(table, out_dir, partition_by=folders)
+    return pub.read_published(table.sparkSession, out_dir).select(*table.columns)
 
 
 # ---- data quality, publishing and re-fetch backlogs -------------------------
@@ -318,9 +351,13 @@ def crash_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.crash_quality_report(src.read_table(spark, data_dir, src.CRASHES))
 
 
-def load_crash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned crash table that publish_crash_snapshot writes."""
-    return pub.clean_crash_snapshot(src.read_table(spark, data_dir, src.CRASHES))
+def load_crash_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned crash table; with out_dir, published there for the other jobs to read."""
+    snapshot = src.read_table(spark, data_dir, src.CRASHES)
+    if not out_dir:
+        return pub.clean_crash_snapshot(snapshot)
+    pub.publish_crash_snapshot(snapshot, out_dir)
+    return pub.read_crash_table(spark, out_dir)
 
 
 def geocode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,10 +368,13 @@ def pending_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.pending_route_requests(*_replies(spark, data_dir))
 
 
-def ingest_route_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable vertex table; write_route_replies also writes the quarantine."""
-    vertices, _ = replies.route_reply_split(src.read_route_responses(spark, data_dir))
-    return vertices
+def ingest_route_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The usable vertex table; with out_dir, it and the quarantine of failed replies are written there."""
+    stored = src.read_route_responses(spark, data_dir)
+    if not out_dir:
+        return replies.route_reply_split(stored)[0]
+    replies.write_route_replies(stored, out_dir)
+    return spark.read.parquet(f"{out_dir}/route_vertices")
 
 
 # ---- reply caches -----------------------------------------------------------
@@ -356,6 +396,12 @@ def merge_route_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return caches.read_route_cache(spark, root)
 
 
+def compact_reply_caches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored replies without those that a later one replaces; with out_dir, published there whole."""
+    found = caches.compact_replies(src.read_geocode_responses(spark, data_dir), src.read_route_responses(spark, data_dir))
+    return _published(found, out_dir, ["store"])
+
+
 # ---- streaming ----------------------------------------------------------------
 
 

@@ -14,15 +14,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import round_half_even_1
-from crashscope.operators.corridor import corridor_hits, crash_points
+from crashscope.operators.corridor import corridor_hits, crash_points, distance_to_segment
 from crashscope.operators.execution import materialize, skew_join
 from crashscope.operators.filters import distinct_crashes
-from crashscope.operators.geometry import path_columns, segments_from_paths
+from crashscope.operators.geometry import path_columns, segment_length, segments_from_paths
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 from crashscope.operators.replies import REQUEST_KEY
 from crashscope.operators.trips import trip_outcomes
@@ -145,6 +145,52 @@ def route_hotspots(crashes, trips, geocode_responses, route_responses) -> DataFr
     )
 
 
+# Distances that differ by less count as equal when a hit is placed along its route.
+SAME_DISTANCE = 0.001
+
+
+def hits_along_routes(rc: RouteCheck, crashes: DataFrame) -> DataFrame:
+    """trip_id, crash_id, factor_label, and each hit's position along the path and distance from it, in projected metres.
+
+    The position is that of the path's nearest point to the crash, the
+    earliest one if several are equally near. Trips of one request share the work.
+    """
+    segments = measured_segments(rc)
+    trips = rc.ok_trips.select("trip_id", *UNIT_KEY)
+    hits = rc.hits.join(trips, "trip_id")
+    places = crash_points(distinct_crashes(crashes, "LATITUDE", "LONGITUDE"))
+    wanted = hits.select(*REQUEST_KEY, "crash_id").distinct().join(places, "crash_id")
+    pairs = wanted.join(segments, list(REQUEST_KEY)).withColumn("distance", distance_to_segment(F.col("x"), F.col("y")))
+    nearest = Window.partitionBy(*REQUEST_KEY, "crash_id")
+    close = pairs.withColumn("least", F.min("distance").over(nearest)).filter(F.col("distance") <= F.col("least") + SAME_DISTANCE)
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    along = ((F.col("x") - F.col("x1")) * dx + (F.col("y") - F.col("y1")) * dy) / F.nullif(segment_length(), F.lit(0.0))
+    position = F.col("start") + F.coalesce(F.greatest(F.lit(0.0), F.least(segment_length(), along)), F.lit(0.0))
+    placed = close.groupBy(*REQUEST_KEY, "crash_id").agg(F.min(position).alias("position"), F.min("distance").alias("distance"))
+    return hits.join(placed, [*REQUEST_KEY, "crash_id"]).select("trip_id", "crash_id", "factor_label", "position", "distance")
+
+
+def measured_segments(rc: RouteCheck) -> DataFrame:
+    """The segments of every routed request, each with the length of the path before it."""
+    requests = rc.ok_trips.select(*REQUEST_KEY, "v").dropDuplicates(list(REQUEST_KEY))
+    before = Window.partitionBy(*REQUEST_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments_from_paths(requests, "v", list(REQUEST_KEY))
+    return segments.withColumn("start", F.coalesce(F.sum(segment_length()).over(before), F.lit(0.0)))
+
+
+def route_danger_profile(crashes, trips, geocode_responses, route_responses) -> DataFrame:
+    """Deaths and the dominant factor for every kilometre of every routed trip."""
+    rc = route_check_tables(crashes, trips, geocode_responses, route_responses)
+    km = F.floor(F.col("position") / 1000).cast("int")
+    hits = hits_along_routes(rc, crashes).select("trip_id", km.alias("km"), "factor_label")
+    totals = hit_totals(hits, ["trip_id", "km"])
+    ends = measured_segments(rc).groupBy(*REQUEST_KEY).agg(F.max(F.col("start") + segment_length()).alias("length"))
+    stretches = rc.ok_trips.select("trip_id", *REQUEST_KEY).join(ends, list(REQUEST_KEY))
+    grid = stretches.select("trip_id", F.explode(F.sequence(F.lit(0), F.floor(F.col("length") / 1000).cast("int"))).alias("km"))
+    deaths = F.coalesce("hits", F.lit(0)).cast("bigint")
+    return grid.join(totals, ["trip_id", "km"], "left").select("trip_id", "km", deaths.alias("deaths"), F.col("dominant_factor").alias("top_factor"))
+
+
 def route_risk_by_profile(crashes, trips, geocode_responses, route_responses) -> DataFrame:
     """Routed trips, projected km, corridor deaths and deaths per km by profile and corridor radius."""
     rc = route_check_tables(crashes, trips, geocode_responses, route_responses)
