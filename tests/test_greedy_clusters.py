@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashscope.functions.geo import EARTH_RADIUS
@@ -17,16 +18,28 @@ def lon_at_pixels(px, zoom):
     return math.degrees(px * world / (256 * 2**zoom) / EARTH_RADIUS)
 
 
-def test_walk_in_source_order(spark):
+def walk(pixels):
+    """Points per cluster of the sequential walk: each point joins the nearest seed within 80 pixels or starts a cluster."""
+    seeds: dict[float, int] = {}
+    for x in pixels:
+        near = min(seeds, key=lambda seed: abs(seed - x), default=None)
+        if near is not None and abs(near - x) <= 80:
+            seeds[near] += 1
+        else:
+            seeds[x] = 1
+    return sorted(seeds.values())
+
+
+@pytest.mark.parametrize("pixels", [(0, 70, 140), (70, 0, 140), (0, 50, 100, 170), (170, 100, 50, 0), (500, 330, 410, 250, 90, 170, 10)])
+def test_walk_in_source_order(spark, pixels):
     zoom = 10
-    # Points on the equator at 0, 50, 100 and 170 pixels: seeds at 0 and 100.
-    pts = [(i + 1, 0.0, lon_at_pixels(px + 0.5, zoom)) for i, px in enumerate([0, 50, 100, 170])]
-    df = spark.createDataFrame(pts, "crash_id bigint, LATITUDE double, LONGITUDE double")
-    got = sorted(r.points for r in greedy_clusters(df, zooms=[zoom]).collect())
-    assert got == [2, 2]
-    # In reverse source order the walk seeds at 170 first, then 50.
-    rev = spark.createDataFrame([(5 - cid, lat, lon) for cid, lat, lon in pts], df.schema)
-    assert sorted(r.points for r in greedy_clusters(rev, zooms=[zoom]).collect()) == [2, 2]
+    points = [(i, 0.0, lon_at_pixels(px + 0.5, zoom)) for i, px in enumerate(pixels)]
+    df = spark.createDataFrame(points, "crash_id bigint, LATITUDE double, LONGITUDE double")
+    assert sorted(r.points for r in greedy_clusters(df, zooms=[zoom]).collect()) == walk(pixels)
+
+
+def test_the_middle_point_decides():
+    assert walk((0, 70, 140)) == [1, 2] and walk((70, 0, 140)) == [3]
 
 
 def test_counts_add_up_per_zoom(spark, sf001):
