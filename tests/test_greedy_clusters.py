@@ -30,7 +30,7 @@ def walk(pixels):
     return sorted(seeds.values())
 
 
-@pytest.mark.parametrize("pixels", [(0, 70, 140), (70, 0, 140), (0, 50, 100, 170), (170, 100, 50, 0), (500, 330, 410, 250, 90, 170, 10)])
+@pytest.mark.parametrize("pixels", [(0, 70, 140), (70, 0, 140), (0, 50, 100, 170), (170, 100, 50, 0), (500, 335, 410, 250, 90, 172, 15)])
 def test_walk_in_source_order(spark, pixels):
     zoom = 10
     points = [(i, 0.0, lon_at_pixels(px + 0.5, zoom)) for i, px in enumerate(pixels)]
