@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crashscope.operators import filters as flt
 from crashscope.operators import greedy_clusters, layers, quality, replies, summaries, trips
