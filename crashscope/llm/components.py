@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.operators.execution import materialize
+from crashscope.operators.execution import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,10 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     node to itself are allowed; links with a null end are ignored.
     """
     proper = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs = materialize(proper.distinct())
-    seen = None
+    pairs, seen = materialize(_small_star(proper)), None
     while (now := _digest(pairs)) != seen:
-        seen, pairs = now, materialize(_small_star(_large_star(pairs)))
+        last, seen = pairs, now
+        pairs = materialize(_small_star(_large_star(last)))
+        discard(last)
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
