@@ -21,8 +21,8 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 from crashscope.llm.texts import as_bytes
 
 ID_BYTES = 4
-#: Words whose ids a Python worker remembers, about 150 MB; above it starts afresh.
-KNOWN_WORDS = 600_000
+#: Words whose ids a Python worker remembers, about 50 MB; above it keeps those just seen.
+KNOWN_WORDS = 200_000
 #: Texts whose new words are encoded in one call.
 TEXTS_AT_ONCE = 500
 
@@ -56,16 +56,13 @@ class WordCoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        out = []
-        for part in range(0, len(texts), TEXTS_AT_ONCE):
-            words = [t.split() for t in texts[part : part + TEXTS_AT_ONCE]]
-            distinct = set().union(*words)
-            new = distinct.difference(self.known)
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, distinct
-            self._learn(new)
-            out += [b"".join(map(self.known.__getitem__, w)) for w in words]
-        return out
+        words = [t.split() for t in texts]
+        distinct = set().union(*words)
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known = {w: self.known[w] for w in distinct.difference(new)}
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def _learn(self, words: set[bytes]) -> None:
         split = {}
@@ -104,7 +101,9 @@ def token_ids(text: str, tokenizer_path: str) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         coder = word_coder(tokenizer_path)
-        return pa.array(coder.encode([x or b"" for x in texts.to_pylist()]), pa.binary())
+        parts = (texts[i : i + TEXTS_AT_ONCE].to_pylist() for i in range(0, len(texts), TEXTS_AT_ONCE))
+        found = [pa.array(coder.encode([x or b"" for x in part]), pa.binary()) for part in parts]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     return ids(as_bytes(text))
 
@@ -113,8 +112,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
     """One row per sequence: the document's other columns and the struct ``piece``.
 
     Its fields: ids (binary, 4 little-endian bytes each), start (ids of the
-    document before it), length, doc_tokens and sequence_id. Each document ends with end_id, so a null or empty text
-    still gives one sequence, of length 1. max_length must be a power of two.
+    document before it), length, doc_tokens and sequence_id. Each document ends with
+    end_id, so a null or empty text still gives one sequence, of length 1.
+    max_length must be a power of two.
     """
     if max_length & (max_length - 1) or max_length < 1:
         raise ValueError("max_length must be a power of two")
@@ -132,7 +132,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
         )
         for b in reversed(range(max_length.bit_length() - 1))
     ]
-    cuts = F.concat(F.when(n >= max_length, full).otherwise(F.array().cast("array<struct<start:bigint,length:bigint>>")), F.array_compact(F.array(*rest)))
+    none = F.array().cast("array<struct<start:bigint,length:bigint>>")
+    cuts = F.concat(F.when(n >= max_length, full).otherwise(none), F.array_compact(F.array(*rest)))
     pieces = coded.withColumn("piece", F.explode(cuts))
     start, length = F.col("piece.start"), F.col("piece.length")
     ids = F.substring(F.col(text), (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
