@@ -67,8 +67,9 @@ def mix_sources(
     """Copies of docs in random order, so that each source has its target share of the text bytes.
 
     All columns stay, and ``copy`` (int, from 1) tells copies apart; a column of that name is replaced.
-    total is the wanted size in bytes, by default that of the sources used. A null source is a source of its own. Null and empty texts count
-    as one byte. Sources of targets that docs lack change nothing.
+    total is the wanted size in bytes, by default that of the sources used. A null
+    source is a source of its own. Null and empty texts count as one byte. Sources
+    of targets that docs lack change nothing.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
     rates = source_rates(docs, source, size, total, targets, evenness)

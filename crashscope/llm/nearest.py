@@ -126,7 +126,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     Rows take no part if their id is null or their vector is null, zero or holds a null
     or non-finite component, or has another length than most. An empty table gives an empty result.
     """
-    rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")).filter(usable("vector") & F.col("id").isNotNull())
+    named = vectors.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
+    rows = named.filter(usable("vector") & F.col("id").isNotNull())
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     dims = usual["n"] if usual else 0
     rows = rows.filter(F.size("vector") == dims).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
