@@ -21,8 +21,8 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 from crashscope.llm.texts import as_bytes
 
 ID_BYTES = 4
-#: Words whose ids a Python worker remembers, about 50 MB; above it keeps those just seen.
-KNOWN_WORDS = 200_000
+#: Words whose ids a Python worker remembers, about 60 MB; above it keeps those just seen.
+KNOWN_WORDS = 250_000
 #: Texts whose new words are encoded in one call.
 TEXTS_AT_ONCE = 500
 
@@ -46,9 +46,8 @@ class WordCoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         # For words that are lower-case letters already, cutting at spaces is all the preparation needed.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = None
-        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        at_spaces = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.preparation = {False: (self.tokenizer.normalizer, self.tokenizer.pre_tokenizer), True: (None, at_spaces)}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
@@ -77,13 +76,16 @@ class WordCoder:
             some = letters[i : i + _WORDS_PER_CALL]
             parts.update(zip(some, self._encode_letters(some)))
         others = [p for p in new if parts[p] is None]
-        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        parts.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        parts.update(zip(others, (ids.tobytes() for ids in self._ids(others, letters=False))))
         self.known.update((w, parts[core] + parts[marks]) for w, (core, marks) in split.items())
 
+    def _ids(self, texts: list[str], letters: bool) -> list[np.ndarray]:
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.preparation[letters]
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode_letters(self, words: list[str]) -> list[bytes]:
         """Encode words as one text and cut its ids behind the ids that end a word."""
-        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        (ids,) = self._ids([" ".join(words)], letters=True)
         ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
         packed = ids.tobytes()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
@@ -103,6 +105,8 @@ def token_ids(text: str, tokenizer_path: str) -> Column:
         coder = word_coder(tokenizer_path)
         parts = (texts[i : i + TEXTS_AT_ONCE].to_pylist() for i in range(0, len(texts), TEXTS_AT_ONCE))
         found = [pa.array(coder.encode([x or b"" for x in part]), pa.binary()) for part in parts]
+        # The worker lives on after this task; what the batch needed goes back to the system.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     return ids(as_bytes(text))
