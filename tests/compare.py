@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-TABLES = ("crashes", "trips", "geocode_responses", "route_responses", "route_vertices")
+TABLES = ("crashes", "trips", "geocode_responses", "route_responses", "route_vertices", "documents")
 
 
 def table_folder(data_root: str, name: str) -> str:
