@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashscope.llm.exact_dedup import exact_duplicates
 from crashscope.llm.licenses import labels, scan_licenses
 from crashscope.llm.line_dedup import repeated_lines, row_key
 from crashscope.llm.mixing import mix_sources
@@ -123,3 +124,9 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return shared_passages(_table(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that differ in white space only, and the one that stays."""
+    found = exact_duplicates(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
