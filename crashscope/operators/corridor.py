@@ -43,6 +43,10 @@ ROWS_PER_TASK = 5_000
 # Padding added to a box before listing its cells, so rounding in the piece
 # end points can never leave a corridor point outside every listed cell.
 CELL_PAD = 1e-6
+# Distances that differ by less count as equal when a hit is placed along its route.
+SAME_DISTANCE = 0.001
+# A segment's whole box lists cells of its own size class, this many across at most.
+BOX_CELLS_ACROSS = 16
 
 
 def crash_points(crashes: DataFrame, *extra: str) -> DataFrame:
@@ -59,13 +63,20 @@ def project_mercator(crashes: DataFrame) -> DataFrame:
     return points if is_unique(crashes) else points.dropDuplicates(["crash_id"])
 
 
-def distance_to_segment(px: Column, py: Column) -> Column:
-    """Distance from a point to the segment (x1, y1)-(x2, y2) in the same row."""
+def nearest_fraction(px: Column, py: Column) -> Column:
+    """How far along the segment (x1, y1)-(x2, y2) in the same row its nearest point lies, from 0 to 1."""
     dx = F.col("x2") - F.col("x1")
     dy = F.col("y2") - F.col("y1")
     len2 = dx * dx + dy * dy
     raw_t = ((px - F.col("x1")) * dx + (py - F.col("y1")) * dy) / len2
-    t = F.when(len2 == 0, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw_t)))
+    return F.when(len2 == 0, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw_t)))
+
+
+def distance_to_segment(px: Column, py: Column) -> Column:
+    """Distance from a point to the segment (x1, y1)-(x2, y2) in the same row."""
+    t = nearest_fraction(px, py)
+    dx = F.col("x2") - F.col("x1")
+    dy = F.col("y2") - F.col("y1")
     return F.hypot(px - F.col("x1") - t * dx, py - F.col("y1") - t * dy)
 
 
@@ -97,7 +108,7 @@ def polygon_test(px: Column, py: Column, distance: Column, r: Column, chords_per
     return ~(at_start | at_end) | on_chord
 
 
-def _cells_of_box(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell: float) -> Column:
+def _cells_of_box(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell: float | Column) -> Column:
     fx0, fx1 = F.floor(min_x / cell), F.floor(max_x / cell)
     fy0, fy1 = F.floor(min_y / cell), F.floor(max_y / cell)
     return F.flatten(
@@ -117,17 +128,24 @@ def _finite_segment() -> Column:
 
 
 def box_cells(segments: DataFrame, radius: str, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Every cell touched by a segment's whole padded box (used for the candidate table)."""
+    """Every cell touched by a segment's whole padded box (used for the candidate table).
+
+    The grid has several cell sizes: at level n the side is cell * 2^n. A box takes the
+    lowest level at which it is at most BOX_CELLS_ACROSS cells wide and high, so a segment across the
+    country lists hundreds of cells, not hundreds of thousands. Columns level, cx and cy.
+    """
     r = F.col(radius)
-    cells = _cells_of_box(
-        F.least("x1", "x2") - r, F.least("y1", "y2") - r, F.greatest("x1", "x2") + r, F.greatest("y1", "y2") + r, cell
-    )
-    return segments.filter((r > 0) & _finite_segment()).withColumn("c", F.explode(cells))
+    box = [F.least("x1", "x2") - r, F.least("y1", "y2") - r, F.greatest("x1", "x2") + r, F.greatest("y1", "y2") + r]
+    longest = F.greatest(box[2] - box[0], box[3] - box[1])
+    level = F.greatest(F.lit(0), F.ceil(F.log2(longest / (BOX_CELLS_ACROSS * cell)))).cast("int")
+    leveled = segments.filter((r > 0) & _finite_segment()).withColumn("level", level)
+    listed = leveled.withColumn("c", F.explode(_cells_of_box(*box, F.lit(cell) * F.pow(F.lit(2.0), "level"))))
+    return listed.select(*segments.columns, "level", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
 
 
-def corridor_cells(segments: DataFrame, radius: str, cell: float = DEFAULT_CELL) -> DataFrame:
+def corridor_cells(segments: DataFrame, radius: str, cell: float = DEFAULT_CELL, pad: float = CELL_PAD) -> DataFrame:
     """Cells covering each segment's corridor, from pieces no longer than the cell side."""
-    r = F.col(radius) + F.lit(CELL_PAD)
+    r = F.col(radius) + F.lit(pad)
     dx = F.col("x2") - F.col("x1")
     dy = F.col("y2") - F.col("y1")
     pieces = F.greatest(F.lit(1), F.ceil(F.hypot(dx, dy) / cell)).cast("int")
@@ -158,6 +176,7 @@ def corridor_hits(
     rows_per_task: int = ROWS_PER_TASK,
     with_distance: bool = False,
     chords_per_quarter: int | None = None,
+    start: str | None = None,
 ) -> DataFrame:
     """One row per (route keys, crash_id) with the crash strictly inside the corridor.
 
@@ -166,10 +185,14 @@ def corridor_hits(
     with_distance adds ``distance``, the crash's distance to the nearest segment.
     chords_per_quarter draws the round ends and corners as polygons with that
     many chords per quarter circle instead of exact arcs (see polygon_test).
+    start names a segment column with the length of the route before the segment. It adds
+    ``distance`` and ``position``: how far along the route its nearest point to
+    the crash lies, the earliest one if several are equally near.
     """
     keys = list(keys)
-    seg_cols = list(dict.fromkeys([*keys, radius, "x1", "y1", "x2", "y2"]))
-    seg_cells = corridor_cells(segments.select(*seg_cols), radius, cell).select(
+    slack = SAME_DISTANCE if start else 0.0
+    seg_cols = list(dict.fromkeys([*keys, radius, "x1", "y1", "x2", "y2", *([start] if start else [])]))
+    seg_cells = corridor_cells(segments.select(*seg_cols), radius, cell, slack + CELL_PAD).select(
         *seg_cols, F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")
     )
     seg_cells = materialize(seg_cells)
@@ -189,7 +212,7 @@ def corridor_hits(
         group = ["cx", "cy", "salt"]
 
     measured = pairs.withColumn("distance", distance_to_segment(F.col("x"), F.col("y")))
-    inside = measured.filter(F.col("distance") < F.col(radius))
+    inside = measured.filter(F.col("distance") < F.col(radius) + slack)
     if chords_per_quarter:
         inside = inside.filter(polygon_test(F.col("x"), F.col("y"), F.col("distance"), F.col(radius), chords_per_quarter))
     # Duplicates of a pair share the crash's cell (and salt): grouping on them
@@ -197,30 +220,43 @@ def corridor_hits(
     aggs = [F.any_value(c).alias(c) for c in carry]
     if with_distance:
         aggs.append(F.min("distance").alias("distance"))
+    if start:
+        length = F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+        position = F.col(start) + nearest_fraction(F.col("x"), F.col("y")) * length
+        # Only the route's segments near the crash are listed, never its whole length.
+        aggs += [F.collect_set(F.struct("distance", position.alias("position"))).alias("near"), F.any_value(radius).alias("reach")]
     if not aggs:
         aggs = [F.count("*").alias("_n")]
     deduped = inside.groupBy(*group, *keys, "crash_id").agg(*aggs)
-    return deduped.select(*keys, "crash_id", *carry, *(["distance"] if with_distance else []))
+    if start:
+        least = F.array_min("near.distance")
+        closest = F.filter("near", lambda n: n["distance"] <= F.col("distance") + SAME_DISTANCE)
+        deduped = deduped.withColumn("distance", least).filter(F.col("distance") < F.col("reach"))
+        deduped = deduped.withColumn("position", F.array_min(F.transform(closest, lambda n: n["position"])))
+    return deduped.select(*keys, "crash_id", *carry, *(["distance"] if with_distance or start else []), *(["position"] if start else []))
 
 
-def _salt(pts: DataFrame, seg_cells: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+def _salt(
+    pts: DataFrame, seg_cells: DataFrame, keys: Sequence[str], rows_per_task: int, cell: Sequence[str] = ("cx", "cy")
+) -> tuple[DataFrame, DataFrame]:
     """Split cells in which more than rows_per_task squared pairs of crash and segment meet.
 
     Such a cell's crashes are dealt out by crash_id and its segments by route,
     into shares of about rows_per_task rows; every share of one side meets every
     share of the other under its own salt. A pair of route and crash always has the same salt.
     """
-    crashes = pts.groupBy("cx", "cy").agg(F.count("*").alias("n"))
-    segments = seg_cells.groupBy("cx", "cy").agg(F.count("*").alias("m"))
+    cell = list(cell)
+    crashes = pts.groupBy(*cell).agg(F.count("*").alias("n"))
+    segments = seg_cells.groupBy(*cell).agg(F.count("*").alias("m"))
     shares = [F.ceil(F.col(c) / F.lit(rows_per_task)).cast("int").alias(f"{c}_shares") for c in ("n", "m")]
-    crowded = crashes.join(segments, ["cx", "cy"]).filter(F.col("n") * F.col("m") > rows_per_task * rows_per_task)
+    crowded = crashes.join(segments, cell).filter(F.col("n") * F.col("m") > rows_per_task * rows_per_task)
     # Stored, the table has a known size, by which Spark broadcasts it or not.
-    hot = materialize(crowded.select("cx", "cy", *shares))
+    hot = materialize(crowded.select(*cell, *shares))
     n_shares, m_shares = F.coalesce("n_shares", F.lit(1)), F.coalesce("m_shares", F.lit(1))
 
     def dealt(rows: DataFrame, own: Column, salt: Callable[[Column], Column], others: Column) -> DataFrame:
         salts = F.transform(F.sequence(F.lit(0), others - 1), salt)
-        return rows.join(hot, ["cx", "cy"], "left").withColumn("_own", own).withColumn("salt", F.explode(salts)).drop("n_shares", "m_shares", "_own")
+        return rows.join(hot, cell, "left").withColumn("_own", own).withColumn("salt", F.explode(salts)).drop("n_shares", "m_shares", "_own")
 
     salted_pts = dealt(pts, F.pmod(F.xxhash64("crash_id"), n_shares).cast("int"), lambda other: F.col("_own") * m_shares + other, m_shares)
     salted_segs = dealt(seg_cells, F.pmod(F.xxhash64(*keys), m_shares).cast("int"), lambda other: other * m_shares + F.col("_own"), n_shares)
@@ -236,19 +272,26 @@ def corridor_candidates(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Pairs of segment and crash whose point lies in the segment's padded box, ends included."""
+    """Pairs of segment and crash whose point lies in the segment's padded box, ends included.
+
+    A crash takes one cell of each level that some segment uses; ordinary segments all use the lowest.
+    """
     keys = list(keys)
     cols = list(dict.fromkeys([*keys, "seq", radius, "x1", "y1", "x2", "y2"]))
-    seg = box_cells(segments.select(*cols), radius, cell).select(*cols, F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
-    seg = materialize(seg)
-    pts = _point_cells(points.select("crash_id", "x", "y"), cell)
+    seg = materialize(box_cells(segments.select(*cols), radius, cell))
+    # The sides double from level to level, so there are a few dozen levels at most.
+    levels = [r.level for r in seg.select("level").distinct().collect()]
+    side = F.lit(cell) * F.pow(F.lit(2.0), "level")
+    leveled = points.select("crash_id", "x", "y", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
+    pts = leveled.withColumn("cx", F.floor(F.col("x") / side)).withColumn("cy", F.floor(F.col("y") / side))
+    cell_key = ["level", "cx", "cy"]
     if rows_at_most(seg, max_broadcast_rows):
-        pairs = pts.join(F.broadcast(seg), ["cx", "cy"])
+        pairs = pts.join(F.broadcast(seg), cell_key)
     else:
         if not is_unique(points):
-            pts = pts.dropDuplicates(["crash_id"])
-        pts, seg = _salt(pts, seg, keys, rows_per_task)
-        pairs = pts.join(seg, ["cx", "cy", "salt"])
+            pts = pts.dropDuplicates(["crash_id", "level"])
+        pts, seg = _salt(pts, seg, keys, rows_per_task, cell_key)
+        pairs = pts.join(seg, [*cell_key, "salt"])
     r = F.col(radius)
     inside = pairs.filter(
         (F.col("x") >= F.least("x1", "x2") - r)

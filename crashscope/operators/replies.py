@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from crashscope.functions.polyline import decode_geometry
 
 REQUEST_KEY = ("profile", "o_lon", "o_lat", "d_lon", "d_lat")
-# Text of a finite decimal number: optional sign, digits with an optional
-# point (or a point and digits), optional exponent.
-DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Text of a decimal number: optional sign, digits with an optional point (or a
+# point and digits), optional exponent. Single underscores may stand between digits.
+_DIGITS = "[0-9](_?[0-9])*"
+DECIMAL_TEXT = rf"\A[+-]?({_DIGITS}(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?\z"
+NOT_FINITE_TEXT = r"(?i)\A[+-]?(nan|inf|infinity)\z"
+OUTER_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 INVALID_ROUTE_REPLY = "invalid route reply"
 DETAILS_CHARS = 300
 
@@ -52,16 +55,18 @@ def whole_json(body: str) -> Column:
 
 
 def _number_from(v: Column) -> Column:
-    """A JSON number, or a string holding a decimal number, as a double (may be infinite)."""
+    """What counts as a number, as a double: a JSON number, true as 1, false as 0, or a string holding a number.
+
+    Strings may have white space around the number and may say nan, inf or infinity in any case.
+    """
     kind = F.schema_of_variant(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    from_text = F.when(as_text.rlike(DECIMAL_TEXT), as_text.cast("double"))
+    as_text = F.regexp_replace(F.try_variant_get(v, "$", "string"), OUTER_SPACE, "")
+    special = F.when(F.lower(as_text).contains("nan"), float("nan")).when(as_text.startswith("-"), float("-inf")).otherwise(float("inf"))
+    decimal = F.replace(as_text, F.lit("_"), F.lit("")).cast("double")
+    from_text = F.when(as_text.rlike(DECIMAL_TEXT), decimal).when(as_text.rlike(NOT_FINITE_TEXT), special)
+    truth = F.try_variant_get(v, "$", "boolean").cast("double")
     numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", from_text).when(numeric, F.try_variant_get(v, "$", "double"))
-
-
-def _finite(c: str) -> Column:
-    return F.when(~F.isnan(F.col(c)) & (F.abs(F.col(c)) < F.lit(float("inf"))), F.col(c))
+    return F.when(kind == "STRING", from_text).when(kind == "BOOLEAN", truth).when(numeric, F.try_variant_get(v, "$", "double"))
 
 
 def parse_places(df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -80,8 +85,7 @@ def parse_places(df: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.when(F.schema_of_variant("f").startswith("OBJECT"), F.variant_get("f", "$.lon", "variant")).alias("lon_v"),
         F.when(F.schema_of_variant("f").startswith("OBJECT"), F.variant_get("f", "$.lat", "variant")).alias("lat_v"),
     )
-    raw = fields.select(*keep, _number_from(F.col("lon_v")).alias("lon"), _number_from(F.col("lat_v")).alias("lat"))
-    numbers = raw.select(*keep, _finite("lon").alias("lon"), _finite("lat").alias("lat"))
+    numbers = fields.select(*keep, _number_from(F.col("lon_v")).alias("lon"), _number_from(F.col("lat_v")).alias("lat"))
     found = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     return numbers.select(*keep, found.alias("found"), F.when(found, F.col("lon")).alias("lon"), F.when(found, F.col("lat")).alias("lat"))
 

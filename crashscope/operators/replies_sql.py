@@ -2,24 +2,27 @@
 
 REQUEST_KEY = "profile, o_lon, o_lat, d_lon, d_lat"
 
-PLACES = """places AS (
+SPACE = r"[\s\p{Z}\x0b\x{85}]+"
+DIGITS = "[0-9](_?[0-9])*"
+NUMBER = rf"[+-]?({DIGITS}(\.({DIGITS})?)?|\.{DIGITS})([eE][+-]?{DIGITS})?|[+-]?([nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)"
+
+
+def number(field):
+    text = f"regexp_replace(json_extract_string(f, '$.{field}'), '^{SPACE}|{SPACE}$', '', 'g')"
+    return f"""CASE WHEN json_type(f, '$.{field}') = 'VARCHAR'
+                       THEN CASE WHEN regexp_full_match({text}, '{NUMBER}') THEN TRY_CAST(replace({text}, '_', '') AS DOUBLE) END
+                  WHEN json_type(f, '$.{field}') = 'BOOLEAN' THEN CAST(json_extract_string(f, '$.{field}') = 'true' AS DOUBLE)
+                  WHEN json_type(f, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(f, '$.{field}') AS DOUBLE)
+             END"""
+
+
+PLACES = f"""places AS (
   SELECT address, found, CASE WHEN found THEN lon END AS lon, CASE WHEN found THEN lat END AS lat, fetched_at
   FROM (
     SELECT address, fetched_at, lon, lat, lon IS NOT NULL AND lat IS NOT NULL AS found
     FROM (
       SELECT address, fetched_at,
-             CASE WHEN json_type(f, '$.lon') = 'VARCHAR'
-                       AND regexp_full_match(json_extract_string(f, '$.lon'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-                    THEN TRY_CAST(json_extract_string(f, '$.lon') AS DOUBLE)
-                  WHEN json_type(f, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(f, '$.lon') AS DOUBLE)
-             END AS lon_raw,
-             CASE WHEN json_type(f, '$.lat') = 'VARCHAR'
-                       AND regexp_full_match(json_extract_string(f, '$.lat'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-                    THEN TRY_CAST(json_extract_string(f, '$.lat') AS DOUBLE)
-                  WHEN json_type(f, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(f, '$.lat') AS DOUBLE)
-             END AS lat_raw,
-             CASE WHEN isfinite(lon_raw) THEN lon_raw END AS lon,
-             CASE WHEN isfinite(lat_raw) THEN lat_raw END AS lat
+             {number('lon')} AS lon, {number('lat')} AS lat
       FROM (
         SELECT address, fetched_at,
                CASE WHEN json_type(jb) = 'ARRAY' AND json_type(jb, '$[0]') = 'OBJECT' THEN json_extract(jb, '$[0]') END AS f

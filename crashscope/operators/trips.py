@@ -9,9 +9,10 @@ Spark's adaptive execution splits at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import is_blank
 from crashscope.operators.execution import skew_join
 from crashscope.operators.replies import REQUEST_KEY, extract_places, extract_routes, with_vertices
@@ -111,15 +112,36 @@ def attach_routes(endpoints: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame) -> DataFrame:
-    """Every trip with its request, end points, decoded route and final status, error and details."""
-    ends = resolve_endpoints(trips, extract_places(geocode_responses))
-    routes = with_vertices(extract_routes(route_responses)).select(
+def path_length(vertices: str = "v") -> Column:
+    """Projected length of an ordered vertex array, summed in order; null below two vertices."""
+    v = F.col(vertices)
+
+    def segment(i):
+        a, b = F.get(v, i), F.get(v, i + 1)
+        return F.hypot(mercator_x(b["lon"]) - mercator_x(a["lon"]), mercator_y(b["lat"]) - mercator_y(a["lat"]))
+
+    return F.when(F.size(v) >= 2, F.aggregate(F.sequence(F.lit(0), F.size(v) - 2), F.lit(0.0), lambda acc, i: acc + segment(i)))
+
+
+def stored_routes(route_responses: DataFrame) -> DataFrame:
+    """One row per routing request: route_status, route_details, the decoded path v and its n_vertices."""
+    return with_vertices(extract_routes(route_responses)).select(
         *REQUEST_KEY,
         F.col("status").alias("route_status"),
         F.col("details").alias("route_details"),
         "v",
+        F.size("v").alias("n_vertices"),
     )
+
+
+def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every trip with its request, end points and final status, error and details.
+
+    routes comes from stored_routes. Only the number of a path's vertices is read of it; further columns
+    but the path travel on to the trips.
+    """
+    ends = resolve_endpoints(trips, extract_places(geocode_responses))
+    routes = routes.drop("v")
     # Trips missing a coordinate have a null key and simply find no route.
     # One route row per request: a request shared by many trips is a plain
     # lookup that adaptive execution splits when its partition grows large.
@@ -128,7 +150,7 @@ def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, route_response
     )
     stage = endpoint_status()
     route_status = F.col("route_status")
-    bad_geometry = F.col("v").isNull() | (F.size(F.col("v")) < 2)
+    bad_geometry = F.coalesce(F.col("n_vertices"), F.lit(0)) < 2
     status = (
         F.when(stage != "resolved", stage)
         .when(route_status != "ok", route_status)
@@ -149,14 +171,16 @@ def trip_outcomes(trips: DataFrame, geocode_responses: DataFrame, route_response
         .when(bad_geometry, F.lit("invalid route reply"))
     )
     return full.select(
-        *TRIP_COLUMNS, "o_lon", "o_lat", "d_lon", "d_lat", "is_blank", "v",
+        *TRIP_COLUMNS, "o_lon", "o_lat", "d_lon", "d_lat", "is_blank",
+        *[c for c in routes.columns if c not in (*REQUEST_KEY, "route_status", "route_details", "n_vertices")],
         status.alias("status"), error.alias("error"), details.alias("details"),
     )
 
 
 def trip_status(trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame) -> DataFrame:
     """One row per trip: status, error and details; the first failing stage wins."""
-    return trip_outcomes(trips, geocode_responses, route_responses).select("trip_id", "status", "error", "details")
+    outcomes = trip_outcomes(trips, geocode_responses, stored_routes(route_responses))
+    return outcomes.select("trip_id", "status", "error", "details")
 
 
 def trip_status_counts(status: DataFrame) -> DataFrame:

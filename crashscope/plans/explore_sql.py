@@ -49,7 +49,7 @@ SELECT view, lo, hi, CAST(row_number() OVER (PARTITION BY view, lo, hi ORDER BY
 FROM fc QUALIFY pos <= 8"""
 
 VIEW_SUMMARIES_ALL_RANGES = f"""WITH {VIEWED}, {RANGES},
-views AS (SELECT DISTINCT STATENAME AS view FROM {ALL_YEARS_ROWS} WHERE STATENAME IS NOT NULL UNION SELECT {NATIONAL}),
+views AS (SELECT DISTINCT STATENAME AS view FROM crashes WHERE STATENAME IS NOT NULL UNION SELECT {NATIONAL}),
 agg AS (SELECT v.view, r.lo, r.hi, count(*) AS deaths,
                avg(CASE WHEN (isfinite(v.LATITUDE) OR isinf(v.LATITUDE)) THEN v.LATITUDE END) AS lat,
                avg(CASE WHEN (isfinite(v.LONGITUDE) OR isinf(v.LONGITUDE)) THEN v.LONGITUDE END) AS lon

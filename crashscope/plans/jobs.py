@@ -263,8 +263,13 @@ def route_check(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out_dir}/summary")
 
 
-def route_danger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rc.route_danger_profile(*_route_inputs(spark, data_dir))
+def route_danger_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deaths by trip and kilometre; with out_dir, written there with the hits of each trip in travel order."""
+    checked = rc.route_check_tables(*_route_inputs(spark, data_dir), positions=True)
+    if not out_dir:
+        return rc.danger_profile(checked)
+    rc.write_danger_profile(checked, out_dir)
+    return spark.read.parquet(f"{out_dir}/profile")
 
 
 def route_check_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ geocode (stored replies) -> route (stored replies) -> decode -> corridor join
 Trips that share a request (same profile and end points) share one decoded
 route, and trips that also share buffer_m share one corridor: the corridor
 join runs once per distinct (request, buffer_m) unit and its hits fan back out
-to the trips, so a popular request never multiplies the spatial work. Route
-lengths are summed inside the row holding the decoded array.
+to the trips, so a popular request never multiplies the spatial work. A decoded
+path is stored once, by request, and joined only where the path itself is
+needed; trips carry its length.
 """
 
 from __future__ import annotations
@@ -17,15 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashscope.functions.geo import mercator_x, mercator_y
 from crashscope.functions.text import round_half_even_1
-from crashscope.operators.corridor import corridor_hits, crash_points, distance_to_segment
+from crashscope.operators.corridor import corridor_hits, crash_points
 from crashscope.operators.execution import materialize, skew_join
 from crashscope.operators.filters import distinct_crashes
 from crashscope.operators.geometry import path_columns, segment_length, segments_from_paths
 from crashscope.operators.layers import MARKER_SOURCE_COLUMNS, ROUTE_STYLE, markers
 from crashscope.operators.replies import REQUEST_KEY
-from crashscope.operators.trips import trip_outcomes
+from crashscope.operators.trips import path_length, stored_routes, trip_outcomes
 from crashscope.plans.given_routes import factor_counts_of_hits, hit_records, hit_totals, ordered_hits, route_headline
 
 UNIT_KEY = (*REQUEST_KEY, "buffer_m")
@@ -34,12 +34,18 @@ SUMMARY_COLUMNS = ("trip_id", "status", "error", "details", "distance_km", "deat
 
 @dataclass
 class RouteCheck:
-    """The route check's tables: per-trip summary, hits (keys and label) and ok trips' paths."""
+    """The route check's tables.
+
+    summary has a row per trip, hits a row per crash in a trip's corridor (keys and label, and with positions where it
+    lies along the path), ok_trips the trips with a route, by request, and outcomes every trip's status. routes
+    holds each request's decoded path once.
+    """
 
     summary: DataFrame
     hits: DataFrame
     ok_trips: DataFrame
     outcomes: DataFrame
+    routes: DataFrame
 
     def hit_table(self, crashes: DataFrame) -> DataFrame:
         """trip_id, pos and the full record of every hit."""
@@ -47,40 +53,42 @@ class RouteCheck:
         return hit_records(ordered, crashes).select("trip_id", "pos", *crashes.columns)
 
     def paths(self) -> DataFrame:
-        return path_columns(self.ok_trips, "v", ["trip_id"])
-
-
-def path_length_km(vertices: str = "v"):
-    """Projected length of an ordered vertex array in km, summed in order, rounded once."""
-    v = F.col(vertices)
+        return trip_paths(self.ok_trips, self.routes)
 
-    def seg(i):
-        a, b = F.get(v, i), F.get(v, i + 1)
-        return F.hypot(mercator_x(b["lon"]) - mercator_x(a["lon"]), mercator_y(b["lat"]) - mercator_y(a["lat"]))
 
-    total = F.aggregate(F.sequence(F.lit(0), F.size(v) - 2), F.lit(0.0), lambda acc, i: acc + seg(i))
-    return F.when(F.size(v) >= 2, round_half_even_1(total / 1000))
+def trip_paths(ok_trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """The path of every routed trip, in both axis orders, with its start point."""
+    paths = routes.select(*REQUEST_KEY, "v")
+    return path_columns(skew_join(ok_trips.select("trip_id", *REQUEST_KEY), paths, REQUEST_KEY, salt_from="trip_id"), "v", ["trip_id"])
 
 
 def route_check_tables(
-    crashes: DataFrame, trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame
+    crashes: DataFrame, trips: DataFrame, geocode_responses: DataFrame, route_responses: DataFrame, positions: bool = False
 ) -> RouteCheck:
-    # One row per trip, used by the corridor side and by the summary: stored once.
-    outcomes = materialize(trip_outcomes(trips, geocode_responses, route_responses))
-    ok_trips = outcomes.filter(F.col("status") == "ok").select("trip_id", *UNIT_KEY, "v")
-    units = ok_trips.select(*UNIT_KEY, "v").dropDuplicates(list(UNIT_KEY))
+    """Check all trips. The replies, the trips and the corridor hits are each worked out and stored once for all tables.
+
+    positions adds to the hits their distance from the path and their position along it.
+    """
+    routes = materialize(stored_routes(route_responses).withColumn("length", path_length("v")))
+    outcomes = materialize(trip_outcomes(trips, geocode_responses, routes))
+    ok_trips = outcomes.filter(F.col("status") == "ok").select("trip_id", *UNIT_KEY, "length")
+    units = ok_trips.select(*UNIT_KEY).distinct().join(routes.select(*REQUEST_KEY, "v"), list(REQUEST_KEY))
     segments = segments_from_paths(units, "v", list(UNIT_KEY))
-    unit_hits = corridor_hits(
-        crash_points(crashes, "factor_label"), segments, list(UNIT_KEY), "buffer_m", carry=["factor_label"]
+    if positions:
+        before = Window.partitionBy(*UNIT_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        segments = segments.withColumn("start", F.coalesce(F.sum(segment_length()).over(before), F.lit(0.0)))
+    points = crash_points(crashes, "factor_label")
+    unit_hits = materialize(
+        corridor_hits(points, segments, list(UNIT_KEY), "buffer_m", carry=["factor_label"], start="start" if positions else None)
     )
     # Fan the unit hits back out to the trips; a popular unit is split across tasks.
-    hits = skew_join(ok_trips.select("trip_id", *UNIT_KEY), unit_hits, list(UNIT_KEY), salt_from="trip_id").select(
-        "trip_id", "crash_id", "factor_label"
+    hits = skew_join(ok_trips, unit_hits, list(UNIT_KEY), salt_from="trip_id").select(
+        "trip_id", "crash_id", "factor_label", *(["position", "distance"] if positions else [])
     )
 
     totals = hit_totals(hits)
     ok = F.col("status") == "ok"
-    joined = outcomes.withColumn("distance_km", path_length_km("v")).join(totals, "trip_id", "left")
+    joined = outcomes.withColumn("distance_km", round_half_even_1(F.col("length") / 1000)).join(totals, "trip_id", "left")
     deaths = F.when(ok, F.coalesce(F.col("hits"), F.lit(0))).cast("bigint")
     summary = joined.select(
         "trip_id",
@@ -92,7 +100,7 @@ def route_check_tables(
         F.when(ok, F.col("dominant_factor")).alias("dominant_factor"),
         F.when(ok, route_headline(deaths, F.col("buffer_m"), F.col("distance_km"))).alias("headline"),
     )
-    return RouteCheck(summary=summary, hits=hits, ok_trips=ok_trips, outcomes=outcomes)
+    return RouteCheck(summary=summary, hits=hits, ok_trips=ok_trips, outcomes=outcomes, routes=routes)
 
 
 def route_check(crashes, trips, geocode_responses, route_responses) -> DataFrame:
@@ -118,10 +126,9 @@ def route_check_markers(crashes, trips, geocode_responses, route_responses) -> D
 
 def route_check_paths(trips, geocode_responses, route_responses) -> DataFrame:
     """The decoded path of every ok trip in both axis orders, with its start point."""
-    # One row per trip, used by the corridor side and by the summary: stored once.
-    outcomes = materialize(trip_outcomes(trips, geocode_responses, route_responses))
-    ok_trips = outcomes.filter(F.col("status") == "ok").select("trip_id", "v")
-    return path_columns(ok_trips, "v", ["trip_id"])
+    routes = materialize(stored_routes(route_responses))
+    outcomes = trip_outcomes(trips, geocode_responses, routes)
+    return trip_paths(outcomes.filter(F.col("status") == "ok"), routes)
 
 
 def write_route_check(rc: RouteCheck, crashes: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
@@ -145,52 +152,25 @@ def route_hotspots(crashes, trips, geocode_responses, route_responses) -> DataFr
     )
 
 
-# Distances that differ by less count as equal when a hit is placed along its route.
-SAME_DISTANCE = 0.001
-
-
-def hits_along_routes(rc: RouteCheck, crashes: DataFrame) -> DataFrame:
-    """trip_id, crash_id, factor_label, and each hit's position along the path and distance from it, in projected metres.
-
-    The position is that of the path's nearest point to the crash, the
-    earliest one if several are equally near. Trips of one request share the work.
-    """
-    segments = measured_segments(rc)
-    trips = rc.ok_trips.select("trip_id", *UNIT_KEY)
-    hits = rc.hits.join(trips, "trip_id")
-    places = crash_points(distinct_crashes(crashes, "LATITUDE", "LONGITUDE"))
-    wanted = hits.select(*REQUEST_KEY, "crash_id").distinct().join(places, "crash_id")
-    pairs = wanted.join(segments, list(REQUEST_KEY)).withColumn("distance", distance_to_segment(F.col("x"), F.col("y")))
-    nearest = Window.partitionBy(*REQUEST_KEY, "crash_id")
-    close = pairs.withColumn("least", F.min("distance").over(nearest)).filter(F.col("distance") <= F.col("least") + SAME_DISTANCE)
-    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
-    along = ((F.col("x") - F.col("x1")) * dx + (F.col("y") - F.col("y1")) * dy) / F.nullif(segment_length(), F.lit(0.0))
-    position = F.col("start") + F.coalesce(F.greatest(F.lit(0.0), F.least(segment_length(), along)), F.lit(0.0))
-    placed = close.groupBy(*REQUEST_KEY, "crash_id").agg(F.min(position).alias("position"), F.min("distance").alias("distance"))
-    return hits.join(placed, [*REQUEST_KEY, "crash_id"]).select("trip_id", "crash_id", "factor_label", "position", "distance")
-
-
-def measured_segments(rc: RouteCheck) -> DataFrame:
-    """The segments of every routed request, each with the length of the path before it."""
-    requests = rc.ok_trips.select(*REQUEST_KEY, "v").dropDuplicates(list(REQUEST_KEY))
-    before = Window.partitionBy(*REQUEST_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments_from_paths(requests, "v", list(REQUEST_KEY))
-    return segments.withColumn("start", F.coalesce(F.sum(segment_length()).over(before), F.lit(0.0)))
-
-
-def route_danger_profile(crashes, trips, geocode_responses, route_responses) -> DataFrame:
-    """Deaths and the dominant factor for every kilometre of every routed trip."""
-    rc = route_check_tables(crashes, trips, geocode_responses, route_responses)
-    km = F.floor(F.col("position") / 1000).cast("int")
-    hits = hits_along_routes(rc, crashes).select("trip_id", km.alias("km"), "factor_label")
-    totals = hit_totals(hits, ["trip_id", "km"])
-    ends = measured_segments(rc).groupBy(*REQUEST_KEY).agg(F.max(F.col("start") + segment_length()).alias("length"))
-    stretches = rc.ok_trips.select("trip_id", *REQUEST_KEY).join(ends, list(REQUEST_KEY))
-    grid = stretches.select("trip_id", F.explode(F.sequence(F.lit(0), F.floor(F.col("length") / 1000).cast("int"))).alias("km"))
+def danger_profile(rc: RouteCheck) -> DataFrame:
+    """Deaths and the dominant factor for every kilometre of every routed trip, from hits with positions."""
+    last = F.floor(F.col("length") / 1000).cast("int")
+    stretches = rc.ok_trips.select("trip_id", last.alias("last"))
+    km = F.least(F.floor(F.col("position") / 1000).cast("int"), F.col("last"))
+    totals = hit_totals(rc.hits.join(stretches, "trip_id").select("trip_id", km.alias("km"), "factor_label"), ["trip_id", "km"])
+    grid = stretches.select("trip_id", F.explode(F.sequence(F.lit(0), "last")).alias("km"))
     deaths = F.coalesce("hits", F.lit(0)).cast("bigint")
     return grid.join(totals, ["trip_id", "km"], "left").select("trip_id", "km", deaths.alias("deaths"), F.col("dominant_factor").alias("top_factor"))
 
 
+def write_danger_profile(rc: RouteCheck, out_dir: str) -> None:
+    """Write the profile, and all hits sorted by trip and position along its path."""
+    danger_profile(rc).write.mode("overwrite").parquet(f"{out_dir}/profile")
+    hits = rc.hits.select("trip_id", "position", "distance", "crash_id", "factor_label")
+    travel_order = hits.repartitionByRange("trip_id", "position").sortWithinPartitions("trip_id", "position", "crash_id")
+    travel_order.write.mode("overwrite").parquet(f"{out_dir}/hits")
+
+
 def route_risk_by_profile(crashes, trips, geocode_responses, route_responses) -> DataFrame:
     """Routed trips, projected km, corridor deaths and deaths per km by profile and corridor radius."""
     rc = route_check_tables(crashes, trips, geocode_responses, route_responses)

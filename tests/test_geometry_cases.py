@@ -1,6 +1,7 @@
 """Hand-made corridor, projection, length and polyline cases."""
 
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crashscope.functions.polyline import BLOCK_PAIRS, decode_geometry
-from crashscope.operators.corridor import corridor_hits, crash_points, project_mercator
+from crashscope.operators.corridor import box_cells, corridor_candidates, corridor_hits, crash_points, project_mercator
 from crashscope.operators.geometry import route_length, route_segments
 from crashscope.plans import given_routes
 
@@ -236,3 +237,25 @@ def test_huge_route_segments_match_the_window(spark, sf001):
     want = route_segments(rv)
     got = route_segments(rv, vertices_per_task=5)
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_candidates_of_short_and_very_long_segments(spark):
+    # Made-up points and segments over a country; long segments use larger cells.
+    draw = random.Random(3)
+    places = [(i, draw.uniform(0, 2e6), draw.uniform(0, 1e6)) for i in range(1500)]
+    starts = [(draw.uniform(0, 2e6), draw.uniform(0, 1e6)) for _ in range(60)]
+    lines = [(1, i, 400, x, y, x + draw.uniform(-1, 1) * 10.0 ** (i % 7), y + draw.uniform(-1, 1) * 10.0 ** (i % 7)) for i, (x, y) in enumerate(starts)]
+    lines.append((1, 99, 400, 0.0, 0.0, 1e6, 0.0))
+    points = spark.createDataFrame([*places, places[0]], "crash_id bigint, x double, y double")
+    segments = spark.createDataFrame(lines, "trip_id bigint, seq int, buffer_m int, x1 double, y1 double, x2 double, y2 double")
+    want = {
+        (1, seq, i)
+        for _, seq, r, ax, ay, bx, by in lines
+        for i, x, y in places
+        if min(ax, bx) - r <= x <= max(ax, bx) + r and min(ay, by) - r <= y <= max(ay, by) + r
+    }
+    for limit in (500_000, 0):
+        found = corridor_candidates(points, segments, ["trip_id"], max_broadcast_rows=limit, rows_per_task=50).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+    cells = box_cells(segments, "buffer_m").groupBy("seq").count()
+    assert cells.agg(F.max("count")).first()[0] <= 17 * 17

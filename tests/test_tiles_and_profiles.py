@@ -95,7 +95,7 @@ def test_jobs_write_all_their_tables(spark, sf0001, scratch):
         ('[{"lon":"1","lat":"2"}] oops', False),
         ('[{"lon":"1","lat":"2"}],[1]', False),
         ('[{"lon":"1","lat":"2"}]]', False),
-        ('[{"lon":"1\\n","lat":"2"}]', False),
+        ('[{"lon":"1\\n","lat":"2"}]', True),
         ("", False),
         (None, False),
     ],
@@ -109,3 +109,52 @@ def test_a_new_year_appears_in_all_year_tables(spark, sf0001):
     crashes = src.read_crashes(spark, sf0001)
     later = crashes.unionByName(crashes.limit(1).withColumns({"crash_id": F.lit(10**12), "YEAR": F.lit(2025), "STATENAME": F.lit("Newland")}))
     assert explore.top_factors_by_state(later.fillna("x", ["factor_label"])).filter("view = 'Newland'").count() == 1
+
+
+NUMBERS = {
+    "1": 1.0, "-0.5": -0.5, "1e3": 1000.0, "true": 1.0, "false": 0.0,
+    '" 1 "': 1.0, '"\\u00a01\\u3000"': 1.0, '"1_000"': 1000.0, '"+.5"': 0.5, '"5."': 5.0, '"1_0.2_5e-1"': 1.025,
+    '"nan"': "nan", '"-NaN"': "nan", '"INF"': math.inf, '"-Infinity"': -math.inf, '"+inf"': math.inf,
+    "null": None, "[1]": None, "{}": None, '""': None, '"1__0"': None, '"_1"': None, '"1_"': None, '"1 0"': None,
+    '"1,5"': None, '"."': None, '"e5"': None, '"1e"': None, '"0x1"': None, '"1d"': None, '"infin"': None, '"true"': None,
+}
+
+
+def test_every_way_to_write_a_coordinate(spark):
+    rows = [(text, 200, f'[{{"lon":{text},"lat":2}}, "ignored"]') for text in NUMBERS]
+    replies = spark.createDataFrame([*rows, ("missing", 200, '[{"lat":2}]')], "address string, status_code int, body string")
+    found = {r.address: r for r in extract_places(replies.withColumn("fetched_at", F.current_timestamp())).collect()}
+    for text, want in {**NUMBERS, "missing": None}.items():
+        row = found[text]
+        assert row.found is (want is not None), text
+        got = "nan" if row.lon is not None and math.isnan(row.lon) else row.lon
+        assert (got, row.lat) == (want, None if want is None else 2.0), text
+
+
+def test_a_year_outside_the_slider_changes_no_summary(spark, sf0001):
+    crashes = src.read_crashes(spark, sf0001)
+    new = [("Alabama", 10**12), ("Newland", 10**12 + 1)]
+    later = crashes
+    for state, crash_id in new:
+        later = later.unionByName(crashes.limit(1).withColumns({"crash_id": F.lit(crash_id), "YEAR": F.lit(2025), "STATENAME": F.lit(state)}))
+    before = {r.view: r for r in explore.state_summaries(crashes).collect()}
+    after = {r.view: r for r in explore.state_summaries(later).collect()}
+    empty = after.pop("Newland")
+    assert after == before
+    assert (empty.deaths, empty.center_lat, empty.detail_level, empty.headline, empty.top_factor) == (0, None, "markers", "0 deaths shown", None)
+    ranges = explore.view_summaries_all_ranges(later)
+    assert ranges.filter("view = 'Newland' and deaths = 0 and center_lat is null").count() == 45
+    assert ranges.filter("view <> 'Newland'").exceptAll(explore.view_summaries_all_ranges(crashes)).count() == 0
+
+
+def test_hits_are_written_in_travel_order(spark, sf001, scratch):
+    profile = jobs.route_danger_profile(spark, sf001, scratch)
+    hits = spark.read.parquet(f"{scratch}/hits")
+    full = jobs.route_check_hits(spark, sf001)
+    assert rows_of(hits.select("trip_id", "crash_id")) == rows_of(full.select("trip_id", "crash_id"))
+    assert profile.agg(F.sum("deaths")).first()[0] == hits.count() > 0
+    for file in hits.inputFiles():
+        places = [(r.trip_id, r.position) for r in spark.read.parquet(file).collect()]
+        assert places == sorted(places)
+    radius = src.read_trips(spark, sf001).select("trip_id", "buffer_m").distinct()
+    assert hits.join(radius, "trip_id").filter("distance >= buffer_m or position < 0").count() == 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashscope.operators import replies
-from crashscope.plans import caches, explore, publish, route_check
+from crashscope.plans import caches, explore, jobs, publish, route_check
 from crashscope.sources import tables as src
 from crashscope.sources.tables import SchemaError
 from crashscope.streaming import route_check_stream as stream
@@ -91,12 +91,10 @@ def test_route_reply_ingest(spark, sf001, scratch):
 
 
 def test_map_layers_one_folder_per_view(spark, sf0001, scratch):
-    layers = explore.map_layers(src.read_crashes(spark, sf0001))
     out = os.path.join(scratch, "layers")
-    explore.write_map_layers(layers, out)
-    explore.write_map_layers(layers, out)
-    written = spark.read.parquet(out)
-    assert written.count() == layers.count()
+    jobs.publish_map_layers(spark, sf0001, out)
+    written = jobs.publish_map_layers(spark, sf0001, out)
+    assert written.count() == explore.map_layers(src.read_crashes(spark, sf0001)).count()
     kinds = written.groupBy("view").agg(F.countDistinct("kind").alias("k")).collect()
     assert all(r.k == 1 for r in kinds)
 
