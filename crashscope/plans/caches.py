@@ -1,13 +1,18 @@
 """Reply caches upserted batch by batch: the current answer per address or routing request.
 
-A cache is a folder with a ``deltas`` table. Merging a batch parses its
-replies, keeps the chosen reply per key within the batch and appends those
-rows; the append is one Spark write, so it commits whole or not at all.
-Reading the cache applies the same choice (latest fetched_at, ties to the body
-first in code-point order, nulls last) across all deltas. The choice is an
-associative minimum, so batches may come in any split and any order, merging
-a batch twice changes nothing, and a merge stopped before its commit is simply
-run again. Writes are proportional to the batch, never to the cache.
+Merging a batch parses its replies, keeps the chosen reply per key within the
+batch, writes those rows to a folder of their own and then lists that folder in the
+cache's ``merges`` table, so a merge counts whole or not at all. Reading the
+cache applies the same choice (latest fetched_at, ties to the body first in
+code-point order, nulls last) across all merges. The choice is an associative
+minimum, so batches may come in any split and any order, merging a batch twice
+changes nothing, and a merge stopped before its commit is simply run again.
+Writes are proportional to the batch, never to the cache.
+
+Compacting publishes the current replies as the cache's base, with a list of the
+merges it covers. Readers take the latest base and only the merges that it doesn't
+cover: those that came while it was written, or later. Folders that a base
+has replaced stay on disk (``replaced_merges`` lists them for whoever cleans up).
 """
 
 from __future__ import annotations
@@ -16,11 +21,13 @@ import os
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashscope.operators.replies import REQUEST_KEY, chosen_reply, parse_places, parse_route_replies
+from crashscope.plans.publish import current_version, publish, read_published
 
 PLACE_FIELDS = ("body", "fetched_at", "found", "lon", "lat")
 ROUTE_FIELDS = ("status_code", "body", "fetched_at", "status", "details", "geometry")
@@ -37,12 +44,54 @@ def work_root(spark: SparkSession, name: str) -> str:
 
 
 def _append(rows: DataFrame, root: str) -> None:
-    rows.write.mode("append").parquet(f"{root}/deltas")
+    merge = uuid.uuid4().hex
+    rows.write.parquet(f"{root}/deltas/{merge}")
+    rows.sparkSession.createDataFrame([(merge,)], "merge string").coalesce(1).write.mode("append").parquet(f"{root}/merges")
+
+
+def _has_base(spark: SparkSession, root: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/base/manifest/_SUCCESS")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _merges(spark: SparkSession, root: str) -> list[str]:
+    """Every merge listed so far, one for each batch."""
+    return [r.merge for r in spark.read.parquet(f"{root}/merges").collect()]
+
+
+def replaced_merges(spark: SparkSession, root: str) -> list[str]:
+    """The merges that the current base covers, whose folders under deltas are no longer read."""
+    return [r.merge for r in read_published(spark, f"{root}/base", "merges").collect()] if _has_base(spark, root) else []
 
 
 def _read(spark: SparkSession, root: str, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    deltas = spark.read.parquet(f"{root}/deltas")
-    return chosen_reply(deltas, list(keys), list(fields))
+    """The current reply per key, from the latest base and the merges that it doesn't cover."""
+    rows = []
+    covered = set()
+    if _has_base(spark, root):
+        version = current_version(spark, f"{root}/base")
+        rows.append(read_published(spark, f"{root}/base", version=version))
+        covered = {r.merge for r in read_published(spark, f"{root}/base", "merges", version).collect()}
+    later = [f"{root}/deltas/{m}" for m in _merges(spark, root) if m not in covered]
+    if later:
+        rows.append(spark.read.parquet(*later))
+    return chosen_reply(reduce(DataFrame.unionByName, rows), list(keys), list(fields))
+
+
+def _compact(spark: SparkSession, root: str, keys: Sequence[str], fields: Sequence[str]) -> None:
+    # The merges are listed before the replies are read, so one that comes in between is read again later, not lost.
+    merges = _merges(spark, root)
+    publish(_read(spark, root, keys, fields), f"{root}/base", merges=lambda _: spark.createDataFrame([(m,) for m in merges], "merge string"))
+
+
+def compact_geocode_cache(spark: SparkSession, root: str) -> None:
+    """Fold the merges of the geocoder cache at root into one table."""
+    _compact(spark, root, ["address"], PLACE_FIELDS)
+
+
+def compact_route_cache(spark: SparkSession, root: str) -> None:
+    """Fold the merges of the router cache at root into one table."""
+    _compact(spark, root, REQUEST_KEY, ROUTE_FIELDS)
 
 
 def merge_geocode_batch(batch: DataFrame, root: str) -> None:

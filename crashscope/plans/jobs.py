@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashscope.operators import filters as flt
-from crashscope.operators import greedy_clusters, layers, quality, replies, summaries, trips
+from crashscope.operators import greedy_clusters, hotspots, layers, quality, replies, summaries, trips
 from crashscope.operators import geometry
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
@@ -102,6 +103,11 @@ def greedy_marker_clusters(spark, data_dir, state=DEFAULT_STATE, years: Years =
     return greedy_clusters.greedy_marker_clusters(src.read_crashes(spark, data_dir), _view(state, years, factors))
 
 
+def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where at least three pedestrians died within 200 projected metres, with their leading factor."""
+    return hotspots.crash_hotspots(src.read_crashes(spark, data_dir))
+
+
 def state_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.state_year_counts(src.read_crashes(spark, data_dir))
 
@@ -336,15 +342,23 @@ def publish_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def publish_map_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every crash in its map tile; with out_dir, published there in one folder per zoom, sorted by tile."""
+    """Every crash in its map tile; with out_dir, published there with an index of the tiles.
+
+    There is one folder per zoom, and files are sorted by tile, so reading one tile skips all else. The index
+    (read_published with beside="index") has each tile's number of crashes.
+    """
     found = exp.map_tiles(src.read_crashes(spark, data_dir))
-    return _published(found.repartitionByRange("zoom", "tile_x", "tile_y") if out_dir else found, out_dir, ["zoom"])
+    if not out_dir:
+        return found
+    tile = ["zoom", "tile_x", "tile_y"]
+    ordered = found.repartitionByRange(*tile).sortWithinPartitions(*tile, "crash_id")
+    return _published(ordered, out_dir, ["zoom"], index=lambda tiles: tiles.groupBy(*tile).agg(F.count("*").alias("crashes")))
 
 
-def _published(table: DataFrame, out_dir: str | None, folders: list[str]) -> DataFrame:
+def _published(table: DataFrame, out_dir: str | None, folders: list[str], **beside) -> DataFrame:
     if not out_dir:
         return table
-    pub.publish(table, out_dir, partition_by=folders)
+    pub.publish(table, out_dir, partition_by=folders, **beside)
     return pub.read_published(table.sparkSession, out_dir).select(*table.columns)
 
 
@@ -400,10 +414,16 @@ def merge_route_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return caches.read_route_cache(spark, root)
 
 
-def compact_reply_caches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored replies without those that a later one replaces; with out_dir, published there whole."""
-    found = caches.compact_replies(src.read_geocode_responses(spark, data_dir), src.read_route_responses(spark, data_dir))
-    return _published(found, out_dir, ["store"])
+def compact_reply_caches(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """The stored replies without those that a later one replaces.
+
+    With cache_dir, the caches kept in its folders geocode and route are compacted too, so that reading
+    them no longer scans all merges.
+    """
+    if cache_dir:
+        caches.compact_geocode_cache(spark, f"{cache_dir}/geocode")
+        caches.compact_route_cache(spark, f"{cache_dir}/route")
+    return caches.compact_replies(src.read_geocode_responses(spark, data_dir), src.read_route_responses(spark, data_dir))
 
 
 # ---- streaming ----------------------------------------------------------------

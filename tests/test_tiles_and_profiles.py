@@ -3,13 +3,14 @@
 import math
 import os
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from crashscope.functions.geo import EARTH_RADIUS
 from crashscope.operators.replies import extract_places, extract_routes
-from crashscope.plans import explore, jobs
+from crashscope.plans import caches, explore, jobs, publish
 from crashscope.sources import tables as src
 from tests.compare import rows_of, table_folder
 
@@ -62,9 +63,9 @@ def test_danger_profile_against_every_segment(spark, sf0001):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_compaction_keeps_the_reply_that_counts(spark, data_root, folder, scratch):
+def test_compaction_keeps_the_reply_that_counts(spark, data_root, folder):
     data_dir = table_folder(data_root, folder)
-    kept = jobs.compact_reply_caches(spark, data_dir, f"{scratch}/stores")
+    kept = jobs.compact_reply_caches(spark, data_dir)
     places, routes = src.read_geocode_responses(spark, data_dir), src.read_route_responses(spark, data_dir)
     counts = {r.store: (r.n, r.dropped) for r in kept.groupBy("store").agg(F.count("*").alias("n"), F.sum("dropped").alias("dropped")).collect()}
     assert sum(counts["geocode"]) == places.count() and sum(counts["route"]) == routes.count()
@@ -158,3 +159,40 @@ def test_hits_are_written_in_travel_order(spark, sf001, scratch):
         assert places == sorted(places)
     radius = src.read_trips(spark, sf001).select("trip_id", "buffer_m").distinct()
     assert hits.join(radius, "trip_id").filter("distance >= buffer_m or position < 0").count() == 0
+
+
+def test_a_tile_can_be_read_alone_and_is_indexed(spark, sf0001, scratch):
+    tiles = jobs.publish_map_tiles(spark, sf0001, scratch)
+    index = publish.read_published(spark, scratch, "index")
+    counted = tiles.groupBy("zoom", "tile_x", "tile_y").agg(F.count("*").alias("crashes"))
+    assert rows_of(index.select(counted.columns)) == rows_of(counted)
+    for file in tiles.inputFiles():
+        places = [(r.tile_x, r.tile_y) for r in spark.read.parquet(file).select("tile_x", "tile_y").collect()]
+        assert places == sorted(places)
+
+
+def test_merges_during_and_after_compaction_count(spark, scratch, monkeypatch):
+    def batch(*rows):
+        stored = [(address, f'[{{"lon":{lon},"lat":1}}]', datetime(2026, 1, day)) for address, lon, day in rows]
+        return spark.createDataFrame(stored, "address string, body string, fetched_at timestamp")
+
+    def cached():
+        return {r.address: r.lon for r in caches.read_geocode_cache(spark, scratch).collect()}
+
+    caches.merge_geocode_batch(batch(("a", 1, 1), ("b", 2, 1)), scratch)
+    caches.merge_geocode_batch(batch(("a", 3, 2)), scratch)
+    write = caches.publish
+
+    def publish_slowly(*args, **kwargs):
+        caches.merge_geocode_batch(batch(("b", 4, 3)), scratch)
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(caches, "publish", publish_slowly)
+    caches.compact_geocode_cache(spark, scratch)
+    assert cached() == {"a": 3, "b": 4} and len(caches.replaced_merges(spark, scratch)) == 2
+    caches.merge_geocode_batch(batch(("c", 5, 1), ("a", 9, 1)), scratch)
+    assert cached() == {"a": 3, "b": 4, "c": 5}
+    monkeypatch.undo()
+    caches.compact_geocode_cache(spark, scratch)
+    caches.compact_geocode_cache(spark, scratch)
+    assert cached() == {"a": 3, "b": 4, "c": 5} and len(caches.replaced_merges(spark, scratch)) == 4
