@@ -119,11 +119,8 @@ RULES = (
     Rule("stutter", bad=lambda m: 10 * m.n_stutter > m.n_words, good=_never),
     Rule("repeated_lines", bad=lambda m: 2 * m.n_dup_lines > m.n_lines, good=_never),
     Rule("repeated_windows", bad=lambda m: 10 * m.n_repeat_words > 3 * m.n_words, good=_never),
-    Rule(
-        "function_words",
-        bad=lambda m: (m.n_words >= 50) & (50 * m.n_function_words < m.n_words),
-        good=lambda m: (10 * m.n_function_words >= m.n_words) & (m.n_words > 0),
-    ),
+    # Text without these words may be in any other language, so this rule has no bad vote.
+    Rule("function_words", bad=_never, good=lambda m: (10 * m.n_function_words >= m.n_words) & (m.n_words > 0)),
 )
 
 
@@ -145,11 +142,14 @@ class VoteModel:
 
 
 #: Shares of good and of bad documents that a rule votes bad on, abstains on and votes good on, before any vote is seen.
-FIRST_GUESS = np.array([[0.02, 0.38, 0.6], [0.4, 0.4, 0.2]])
+FIRST_GUESS = np.array([[0.002, 0.398, 0.6], [0.2, 0.6, 0.2]])
 
 #: A bad vote lowers the log-odds by this much at least: rules speak up only on texts that look broken.
 LEAST_DOUBT = -1.5
 
+#: Each rule's limit is set so that no more than this share of good documents breaks it.
+MOST_FALSE_VOTES = 0.01
+
 
 def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteModel:
     """Expectation-maximisation over vote combinations (rows of -1, 0, 1) and their counts.
@@ -157,8 +157,9 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteM
     Alternately gives every combination a probability of being good and counts
     how each rule votes on good and on bad documents. FIRST_GUESS keeps the
     weight of 20 documents, so a corpus without a single bad document is not
-    split in two. A bad vote always counts against a document by LEAST_DOUBT or
-    more, and a good vote never does.
+    split in two, and MOST_FALSE_VOTES keeps a kind of bad document that only one rule
+    sees from passing for good. A bad vote always counts against a document by
+    LEAST_DOUBT or more; a good vote and an abstention never do.
     """
     cast = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)  # combinations x rules x 3
     used = cast.any(axis=0)
@@ -177,7 +178,10 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteM
         last, both = good, np.stack([good, counts - good])
         seen = np.einsum("cn,nrv->crv", both, cast) + 20 * guess
         seen = seen / np.maximum(seen.sum(axis=2, keepdims=True), 1e-9)
+        seen[0, :, 0] = np.minimum(seen[0, :, 0], MOST_FALSE_VOTES)
         share = (good.sum() + 16) / (counts.sum() + 20)
+    # Abstentions help to tell the two kinds apart above, but no document is bad for want of votes.
+    model.weights[:, 1] = np.maximum(model.weights[:, 1], 0)
     return model
 
 

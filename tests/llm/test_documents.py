@@ -72,7 +72,7 @@ def test_vote_model_finds_bad_documents_without_labels():
     good = draw.random(5000) < 0.85
     votes = np.zeros((5000, len(RULES)), int)
     for i in range(len(RULES)):
-        votes[:, i] = np.where(good, -(draw.random(5000) < 0.01), -(draw.random(5000) < 0.5))
+        votes[:, i] = -np.where(good, draw.random(5000) < 0.01, draw.random(5000) < 0.5).astype(int)
     model = fit_votes(votes, np.ones(5000))
     assert np.mean((model.log_odds(votes) > 0) == good) > 0.97
 
@@ -83,6 +83,31 @@ def test_vote_model_keeps_a_clean_corpus():
     assert (fit_votes(votes, np.array([900, 100])).log_odds(votes) > 0).all()
 
 
+# Plain paragraphs made up for the test, in languages whose common words no rule knows.
+OTHER_LANGUAGES = {
+    "Polish": "Rano wyszliśmy nad rzekę, bo chcieliśmy zobaczyć stary most przed remontem. Woda była spokojna, a na brzegu siedziało "
+    "kilku wędkarzy. Jeden opowiedział nam, że jego dziadek pomagał budować ten most ponad sto lat temu. Potem zjedliśmy obiad w małej "
+    "gospodzie, gdzie podano zupę grzybową i świeży chleb. Wróciliśmy do domu dopiero wieczorem, zmęczeni, ale bardzo zadowoleni z całego dnia.",
+    "Finnish": "Aamulla lähdimme järvelle, koska halusimme nähdä vanhan sillan ennen korjausta. Vesi oli tyyni ja rannalla istui muutama "
+    "kalastaja. Yksi heistä kertoi, että hänen isoisänsä auttoi rakentamaan siltaa yli sata vuotta sitten. Söimme lounaan pienessä "
+    "majatalossa, jossa tarjottiin sienikeittoa ja tuoretta leipää. Palasimme kotiin vasta illalla väsyneinä, mutta hyvin tyytyväisinä koko päivään. "
+    "Seuraavana kesänä aiomme tulla takaisin ystävien kanssa ja viipyä pidempään.",
+    "Turkish": "Sabah erkenden nehre gittik, çünkü eski köprüyü onarımdan önce görmek istiyorduk. Su sakindi ve kıyıda birkaç balıkçı "
+    "oturuyordu. Biri bize dedesinin yüz yıldan fazla zaman önce bu köprünün yapımında çalıştığını anlattı. Sonra küçük bir lokantada "
+    "mantar çorbası içtik, taze ekmek yedik. Akşam eve yorgun ama çok mutlu döndük. Gelecek yaz arkadaşlarımızla tekrar gelip daha uzun kalmayı düşünüyoruz.",
+    "Greek": "Το πρωί πήγαμε στο ποτάμι, γιατί θέλαμε να δούμε την παλιά γέφυρα πριν από την επισκευή. Το νερό ήταν ήρεμο και στην όχθη "
+    "κάθονταν λίγοι ψαράδες. Ένας μας είπε ότι ο παππούς του βοήθησε στην κατασκευή της πριν από εκατό χρόνια. Μετά φάγαμε σε μια μικρή "
+    "ταβέρνα σούπα με μανιτάρια και φρέσκο ψωμί. Γυρίσαμε στο σπίτι το βράδυ, κουρασμένοι αλλά πολύ χαρούμενοι.",
+}
+
+
+def test_clean_text_in_other_languages_is_kept(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text")
+    new = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(OTHER_LANGUAGES.values())], "doc_id long, text string")
+    found = judge_quality(docs.unionByName(new)).filter("doc_id < 0").select("doc_id", "quality.verdict").collect()
+    assert len(found) == len(OTHER_LANGUAGES) and all(r.verdict for r in found), found
+
+
 def test_quality_agrees_with_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels_table = spark.read.parquet(f"{folder}/labels.parquet")
