@@ -24,13 +24,12 @@ ID_BYTES = 4
 #: Words whose ids a Python worker remembers, about 60 MB; above it keeps those just seen.
 KNOWN_WORDS = 250_000
 #: Texts whose new words are encoded in one call.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A word of ASCII or Latin-1 letters, with or without ASCII punctuation behind it.
 _PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-;=-@\[-`{{-~]*)")
-_LOWER_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 _WORDS_PER_CALL = 1000
 
 
@@ -52,6 +51,7 @@ class WordCoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.cores: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -64,20 +64,26 @@ class WordCoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def _learn(self, words: set[bytes]) -> None:
-        split = {}
+        plain, others = [], []
         for word in words:
             text = word.decode("utf-8", "replace")
-            plain = _PLAIN_WORD.fullmatch(text)
-            split[word] = (plain[1].lower(), plain[2]) if plain else (text, "")
-        parts = {p: self.known.get(p.encode()) for pair in split.values() for p in pair}
-        new = [p for p, ids in parts.items() if ids is None]
-        letters = [p for p in new if _LOWER_LETTERS.fullmatch(p)]
-        for i in range(0, len(letters), _WORDS_PER_CALL):
-            some = letters[i : i + _WORDS_PER_CALL]
-            parts.update(zip(some, self._encode_letters(some)))
-        others = [p for p in new if parts[p] is None]
-        parts.update(zip(others, (ids.tobytes() for ids in self._ids(others, letters=False))))
-        self.known.update((w, parts[core] + parts[marks]) for w, (core, marks) in split.items())
+            match = _PLAIN_WORD.fullmatch(text)
+            if match:
+                plain.append((word, match[1].lower(), match[2]))
+            else:
+                others.append((word, text))
+        new = list({core for _, core, _ in plain}.difference(self.cores))
+        if len(self.cores) + len(new) > KNOWN_WORDS:
+            self.cores = {}
+            new = list({core for _, core, _ in plain})
+        for i in range(0, len(new), _WORDS_PER_CALL):
+            some = new[i : i + _WORDS_PER_CALL]
+            self.cores.update(zip(some, self._encode_letters(some)))
+        marks = list({behind for _, _, behind in plain})
+        ends = {text: ids.tobytes() for text, ids in zip(marks, self._ids(marks, letters=False))}
+        self.known.update([(word, self.cores[core] + ends[behind]) for word, core, behind in plain])
+        coded = self._ids([text for _, text in others], letters=False)
+        self.known.update((word, ids.tobytes()) for (word, _), ids in zip(others, coded))
 
     def _ids(self, texts: list[str], letters: bool) -> list[np.ndarray]:
         self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.preparation[letters]
