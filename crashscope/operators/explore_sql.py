@@ -131,3 +131,11 @@ SELECT crash_id, STATENAME, YEAR, LATITUDE, LONGITUDE,
        CASE WHEN ped_age IS NULL OR NOT (isfinite(ped_age) OR isinf(ped_age)) THEN NULL ELSE CAST(ped_age AS BIGINT) END AS ped_age,
        factor_label, factor_color, narrative, crash_time
 FROM {DISTINCT_CRASHES}"""
+
+FILL_MISSING_STATES = f"""WITH d AS {DISTINCT_CRASHES},
+placed AS (SELECT crash_id, STATENAME, {MERC_X.format(lon='LONGITUDE')} AS x, {MERC_Y.format(lat='LATITUDE')} AS y
+           FROM d WHERE {VALID_POINT} AND NOT (LATITUDE = 0 AND LONGITUDE = 0)),
+nearest AS (SELECT m.crash_id, s.STATENAME, s.crash_id AS source_id
+            FROM placed m JOIN placed s ON m.STATENAME IS NULL AND s.STATENAME IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY m.crash_id ORDER BY sqrt((m.x - s.x) ** 2 + (m.y - s.y) ** 2), s.crash_id) = 1)
+SELECT d.crash_id, n.STATENAME, n.source_id FROM d LEFT JOIN nearest n USING (crash_id) WHERE d.STATENAME IS NULL"""

@@ -170,3 +170,17 @@ FROM decoded d JOIN vcount v USING ({REQUEST_KEY}) WHERE v.n >= 2"""
 MERGE_GEOCODE_CACHE = f"WITH {PLACES} SELECT address, found, lon, lat, fetched_at FROM places"
 
 MERGE_ROUTE_CACHE = f"WITH {ROUTES} SELECT {REQUEST_KEY}, status, details, geometry, fetched_at FROM routes"
+
+STREETS = r"""(SELECT *, regexp_extract(plain, '^([0-9]*)', 1) AS digits, length(digits) BETWEEN 1 AND 9 AS numbered,
+       CASE WHEN numbered THEN substring(plain, length(digits) + 1) ELSE plain END AS street,
+       CASE WHEN numbered THEN CAST(digits AS BIGINT) ELSE 0 END AS number
+FROM (SELECT *, regexp_replace(regexp_replace(lower(address), '^{s}+|{s}+$', '', 'g'), '{s}+', ' ', 'g') AS plain FROM {t}))"""
+ADDRESS_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]"
+
+NEAREST_KNOWN_ADDRESSES = f"""WITH {PLACES},
+failed AS ({GEOCODE_FAILURES}),
+located AS (SELECT address, lon, lat FROM places WHERE found AND isfinite(lon) AND isfinite(lat))
+SELECT f.address, k.address AS neighbour, abs(k.number - f.number) AS gap, k.lon, k.lat
+FROM {STREETS.format(s=ADDRESS_SPACE, t='failed')} f
+LEFT JOIN {STREETS.format(s=ADDRESS_SPACE, t='located')} k ON f.street = k.street AND f.numbered = k.numbered
+QUALIFY row_number() OVER (PARTITION BY f.address ORDER BY abs(k.number - f.number), k.number, k.address) = 1"""

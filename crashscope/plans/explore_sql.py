@@ -96,3 +96,14 @@ cluster_rows AS (
          CAST(NULL AS VARCHAR) AS color, CAST(NULL AS VARCHAR) AS tooltip, CAST(NULL AS VARCHAR) AS popup
   FROM cluster_points GROUP BY view, zoom, cx, cy)
 SELECT * FROM marker_rows UNION ALL SELECT * FROM cluster_rows"""
+
+FACTOR_TRENDS = f"""WITH d AS (SELECT * FROM {DISTINCT_CRASHES} WHERE factor_label IS NOT NULL),
+viewed AS (SELECT STATENAME AS view, YEAR AS x, factor_label FROM d WHERE STATENAME IS NOT NULL
+           UNION ALL SELECT {NATIONAL}, YEAR, factor_label FROM d),
+means AS (SELECT view, count(*) AS n, avg(x) AS m FROM viewed GROUP BY view),
+spreads AS (SELECT view, n, m, sum((x - m) * (x - m)) AS s FROM viewed JOIN means USING (view) GROUP BY view, n, m),
+sums AS (SELECT view, factor_label, n, s, count(*) AS deaths, count(*) / n AS p, sum(x - m) AS t
+         FROM viewed JOIN spreads USING (view) GROUP BY view, factor_label, n, s)
+SELECT view, factor_label, deaths, round(p, 6) AS share, round(CASE WHEN s > 0 THEN t / s END, 6) AS slope,
+       round(CASE WHEN p < 1 AND s > 0 THEN t / sqrt(p * (1 - p) * s) END, 6) AS z
+FROM sums"""

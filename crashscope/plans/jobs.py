@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashscope.operators import filters as flt
-from crashscope.operators import greedy_clusters, hotspots, layers, quality, replies, summaries, trips
+from crashscope.operators import greedy_clusters, hotspots, known_addresses, layers, missing_states, quality, replies, summaries, trips
 from crashscope.operators import geometry
 from crashscope.operators.corridor import project_mercator as project_points
 from crashscope.operators.filters import DEFAULT_STATE, FIRST_YEAR, LAST_YEAR, View
@@ -327,6 +327,11 @@ def top_factors_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.top_factors_all_views(src.read_crashes(spark, data_dir))
 
 
+def factor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors whose share of deaths is rising or falling, by state and nationwide."""
+    return exp.factor_trends(src.read_crashes(spark, data_dir))
+
+
 def view_summaries_all_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.view_summaries_all_ranges(src.read_crashes(spark, data_dir))
 
@@ -378,6 +383,19 @@ def load_crash_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     return pub.read_crash_table(spark, out_dir)
 
 
+def fill_missing_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The state of the nearest crash for each crash without one; with out_dir, the whole table with them filled in is written there."""
+    crashes = src.read_crashes(spark, data_dir)
+    if out_dir:
+        missing_states.with_filled_states(crashes).write.mode("overwrite").parquet(out_dir)
+    return missing_states.fill_missing_states(crashes)
+
+
+def nearest_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A located neighbour on the same street for every address that blocks a trip."""
+    return known_addresses.nearest_known_addresses(src.read_trips(spark, data_dir), src.read_geocode_responses(spark, data_dir))
+
+
 def geocode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.geocode_failures(src.read_trips(spark, data_dir), src.read_geocode_responses(spark, data_dir))
 

@@ -86,11 +86,17 @@ def route_check_tables(
         "trip_id", "crash_id", "factor_label", *(["position", "distance"] if positions else [])
     )
 
+    summary = summarise(outcomes, hits)
+    return RouteCheck(summary=summary, hits=hits, ok_trips=ok_trips, outcomes=outcomes, routes=routes)
+
+
+def summarise(outcomes: DataFrame, hits: DataFrame) -> DataFrame:
+    """One summary row per trip from the trips' outcomes and their hits (trip_id, crash_id, factor_label)."""
     totals = hit_totals(hits)
     ok = F.col("status") == "ok"
     joined = outcomes.withColumn("distance_km", round_half_even_1(F.col("length") / 1000)).join(totals, "trip_id", "left")
     deaths = F.when(ok, F.coalesce(F.col("hits"), F.lit(0))).cast("bigint")
-    summary = joined.select(
+    return joined.select(
         "trip_id",
         "status",
         "error",
@@ -100,7 +106,6 @@ def route_check_tables(
         F.when(ok, F.col("dominant_factor")).alias("dominant_factor"),
         F.when(ok, route_headline(deaths, F.col("buffer_m"), F.col("distance_km"))).alias("headline"),
     )
-    return RouteCheck(summary=summary, hits=hits, ok_trips=ok_trips, outcomes=outcomes, routes=routes)
 
 
 def route_check(crashes, trips, geocode_responses, route_responses) -> DataFrame:

@@ -11,6 +11,7 @@ CASES = {
     "top_factors_all_views": (jobs.top_factors_all_views, sql.TOP_FACTORS_ALL_VIEWS),
     "view_summaries_all_ranges": (jobs.view_summaries_all_ranges, sql.VIEW_SUMMARIES_ALL_RANGES),
     "clusters_by_state": (jobs.clusters_by_state, sql.CLUSTERS_BY_STATE),
+    "factor_trends": (jobs.factor_trends, sql.FACTOR_TRENDS),
     "publish_map_layers": (jobs.publish_map_layers, sql.PUBLISH_MAP_LAYERS),
 }
 
