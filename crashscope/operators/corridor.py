@@ -19,7 +19,8 @@ refines them. The segment side is broadcast when its measured row count is
 under ``max_broadcast_rows``, so the crash table is never shuffled; otherwise
 both sides are shuffled on the cell, and cells in which very many pairs meet are
 split on both sides, crashes by crash_id and segments by route (repeated crash
-rows are collapsed first, so copies of one crash cannot crowd a cell). Repeated crash rows and a
+rows are collapsed first, so copies of one crash cannot crowd a cell). The number of tasks follows
+the number of pairs, which grows with the product of both tables, not with their bytes. Repeated crash rows and a
 crash near several segments of one route give duplicate pairs; they all share
 the crash's cell and salt, so the final de-duplication groups on the join key
 too and needs no further shuffle after a shuffled join.
@@ -39,7 +40,9 @@ from crashscope.operators.filters import is_unique
 
 DEFAULT_CELL = 1000.0
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_TASK = 5_000
+ROWS_PER_TASK = 2_000
+# Pairs of crash and segment that a task of the shuffled join compares, on average.
+PAIRS_PER_TASK = 5_000_000
 # Padding added to a box before listing its cells, so rounding in the piece
 # end points can never leave a corridor point outside every listed cell.
 CELL_PAD = 1e-6
@@ -200,16 +203,17 @@ def corridor_hits(
 
     if rows_at_most(seg_cells, max_broadcast_rows):
         pairs = pts.join(F.broadcast(seg_cells), ["cx", "cy"])
-        group = ["cx", "cy"]
+        group, carried = ["cx", "cy"], list(carry)
     else:
         # Copies of one crash share its cell and salt; collapse them first (the
         # partial aggregation does so before the shuffle) so that even a crash
         # repeated many times cannot crowd one task.
         if not is_unique(points):
             pts = pts.dropDuplicates(["crash_id"])
-        pts, seg_cells = _salt(pts, seg_cells, keys, rows_per_task)
+        pts, seg_cells = _dealt(pts, seg_cells, keys, rows_per_task)
         pairs = pts.join(seg_cells, ["cx", "cy", "salt"])
-        group = ["cx", "cy", "salt"]
+        # Each crash has one row here, so what it carries can be grouped on, which takes no sorting of the hits.
+        group, carried = ["cx", "cy", "salt", *carry], []
 
     measured = pairs.withColumn("distance", distance_to_segment(F.col("x"), F.col("y")))
     inside = measured.filter(F.col("distance") < F.col(radius) + slack)
@@ -217,7 +221,7 @@ def corridor_hits(
         inside = inside.filter(polygon_test(F.col("x"), F.col("y"), F.col("distance"), F.col(radius), chords_per_quarter))
     # Duplicates of a pair share the crash's cell (and salt): grouping on them
     # as well keeps the shuffled join's partitioning.
-    aggs = [F.any_value(c).alias(c) for c in carry]
+    aggs = [F.any_value(c).alias(c) for c in carried]
     if with_distance:
         aggs.append(F.min("distance").alias("distance"))
     if start:
@@ -236,12 +240,12 @@ def corridor_hits(
     return deduped.select(*keys, "crash_id", *carry, *(["distance"] if with_distance or start else []), *(["position"] if start else []))
 
 
-def _salt(
+def _dealt(
     pts: DataFrame, seg_cells: DataFrame, keys: Sequence[str], rows_per_task: int, cell: Sequence[str] = ("cx", "cy")
 ) -> tuple[DataFrame, DataFrame]:
-    """Split cells in which more than rows_per_task squared pairs of crash and segment meet.
+    """Both sides with a salt, partitioned by cell and salt into as many tasks as their pairs need.
 
-    Such a cell's crashes are dealt out by crash_id and its segments by route,
+    Cells in which more than rows_per_task squared pairs of crash and segment meet are split. Such a cell's crashes are dealt out by crash_id and its segments by route,
     into shares of about rows_per_task rows; every share of one side meets every
     share of the other under its own salt. A pair of route and crash always has the same salt.
     """
@@ -249,17 +253,20 @@ def _salt(
     crashes = pts.groupBy(*cell).agg(F.count("*").alias("n"))
     segments = seg_cells.groupBy(*cell).agg(F.count("*").alias("m"))
     shares = [F.ceil(F.col(c) / F.lit(rows_per_task)).cast("int").alias(f"{c}_shares") for c in ("n", "m")]
-    crowded = crashes.join(segments, cell).filter(F.col("n") * F.col("m") > rows_per_task * rows_per_task)
+    met = materialize(crashes.join(segments, cell).withColumn("pairs", F.col("n") * F.col("m")))
     # Stored, the table has a known size, by which Spark broadcasts it or not.
-    hot = materialize(crowded.select(*cell, *shares))
+    hot = materialize(met.filter(F.col("pairs") > rows_per_task * rows_per_task).select(*cell, *shares))
+    pairs = met.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_PER_TASK))
     n_shares, m_shares = F.coalesce("n_shares", F.lit(1)), F.coalesce("m_shares", F.lit(1))
 
-    def dealt(rows: DataFrame, own: Column, salt: Callable[[Column], Column], others: Column) -> DataFrame:
+    def salted(rows: DataFrame, own: Column, salt: Callable[[Column], Column], others: Column) -> DataFrame:
         salts = F.transform(F.sequence(F.lit(0), others - 1), salt)
-        return rows.join(hot, cell, "left").withColumn("_own", own).withColumn("salt", F.explode(salts)).drop("n_shares", "m_shares", "_own")
+        listed = rows.join(hot, cell, "left").withColumn("_own", own).withColumn("salt", F.explode(salts))
+        return listed.drop("n_shares", "m_shares", "_own").repartition(tasks, *cell, "salt")
 
-    salted_pts = dealt(pts, F.pmod(F.xxhash64("crash_id"), n_shares).cast("int"), lambda other: F.col("_own") * m_shares + other, m_shares)
-    salted_segs = dealt(seg_cells, F.pmod(F.xxhash64(*keys), m_shares).cast("int"), lambda other: other * m_shares + F.col("_own"), n_shares)
+    salted_pts = salted(pts, F.pmod(F.xxhash64("crash_id"), n_shares).cast("int"), lambda other: F.col("_own") * m_shares + other, m_shares)
+    salted_segs = salted(seg_cells, F.pmod(F.xxhash64(*keys), m_shares).cast("int"), lambda other: other * m_shares + F.col("_own"), n_shares)
     return salted_pts, salted_segs
 
 
@@ -284,14 +291,16 @@ def corridor_candidates(
     side = F.lit(cell) * F.pow(F.lit(2.0), "level")
     leveled = points.select("crash_id", "x", "y", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
     pts = leveled.withColumn("cx", F.floor(F.col("x") / side)).withColumn("cy", F.floor(F.col("y") / side))
-    cell_key = ["level", "cx", "cy"]
+    cell_key, group = ["level", "cx", "cy"], []
     if rows_at_most(seg, max_broadcast_rows):
         pairs = pts.join(F.broadcast(seg), cell_key)
     else:
         if not is_unique(points):
             pts = pts.dropDuplicates(["crash_id", "level"])
-        pts, seg = _salt(pts, seg, keys, rows_per_task, cell_key)
-        pairs = pts.join(seg, [*cell_key, "salt"])
+        pts, seg = _dealt(pts, seg, keys, rows_per_task, cell_key)
+        # Equal pairs of segment and crash share cell and salt, so they are found without another shuffle.
+        group = [*cell_key, "salt"]
+        pairs = pts.join(seg, group)
     r = F.col(radius)
     inside = pairs.filter(
         (F.col("x") >= F.least("x1", "x2") - r)
@@ -299,4 +308,4 @@ def corridor_candidates(
         & (F.col("y") >= F.least("y1", "y2") - r)
         & (F.col("y") <= F.greatest("y1", "y2") + r)
     )
-    return inside.select(*keys, "seq", "crash_id").dropDuplicates([*keys, "seq", "crash_id"])
+    return inside.select(*group, *keys, "seq", "crash_id").distinct().drop(*group)

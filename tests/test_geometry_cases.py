@@ -102,6 +102,17 @@ def test_grid_paths_and_cell_sizes_agree(spark, sf001):
         assert sorted(corridor_hits(points, segments, ["trip_id"], cell=cell).collect()) == base
 
 
+def test_tasks_follow_the_pairs_of_crash_and_segment(spark, monkeypatch):
+    from crashscope.operators import corridor
+
+    monkeypatch.setattr(corridor, "PAIRS_PER_TASK", 2_000)
+    points = spark.range(200).selectExpr("id as crash_id", "id * 5.0D as x", "50.0D as y")
+    segments = spark.range(200).selectExpr("id as trip_id", "100 as buffer_m", "10.0D as x1", "id / 10.0D as y1", "900.0D as x2", "id / 10.0D as y2")
+    hits = corridor_hits(points, segments, ["trip_id"], max_broadcast_rows=0, rows_per_task=20)
+    assert hits.count() == corridor_hits(points, segments, ["trip_id"]).count()
+    assert hits.rdd.getNumPartitions() >= 200 * 200 // 2_000
+
+
 def test_hits_grow_with_radius(spark, sf001):
     rows = {(r.trip_id, r.buffer_m): r.deaths for r in given_routes.hits_by_buffer_width(
         __import__("crashscope.sources.tables", fromlist=["x"]).read_route_vertices(spark, sf001),
