@@ -92,7 +92,8 @@ def polygon_test(px: Column, py: Column, distance: Column, r: Column, chords_per
     segment's normal. A point whose nearest segment point is an end point is
     inside when its distance projected on the normal of its chord is below
     r * cos(half the chord angle); the chords cut off at most
-    r * (1 - cos(pi / (4 * chords_per_quarter))) of the radius.
+    r * (1 - cos(pi / (4 * chords_per_quarter))) of the radius. A point closer than that
+    is inside whatever its angle, so only points in this narrow band have theirs worked out.
     """
     dx = F.col("x2") - F.col("x1")
     dy = F.col("y2") - F.col("y1")
@@ -107,8 +108,9 @@ def polygon_test(px: Column, py: Column, distance: Column, r: Column, chords_per
     angle = F.atan2(py - ey, px - ex)
     offset = F.pmod(angle - normal, F.lit(2 * math.pi))
     middle = normal + (F.floor(offset / step) + 0.5) * step
-    on_chord = distance * F.cos(angle - middle) < r * F.lit(math.cos(step / 2))
-    return ~(at_start | at_end) | on_chord
+    uncut = r * F.lit(math.cos(step / 2))
+    on_chord = distance * F.cos(angle - middle) < uncut
+    return (distance < uncut) | ~(at_start | at_end) | on_chord
 
 
 def _cells_of_box(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell: float | Column) -> Column:
@@ -217,11 +219,13 @@ def corridor_hits(
 
     measured = pairs.withColumn("distance", distance_to_segment(F.col("x"), F.col("y")))
     inside = measured.filter(F.col("distance") < F.col(radius) + slack)
-    if chords_per_quarter:
-        inside = inside.filter(polygon_test(F.col("x"), F.col("y"), F.col("distance"), F.col(radius), chords_per_quarter))
     # Duplicates of a pair share the crash's cell (and salt): grouping on them
     # as well keeps the shuffled join's partitioning.
     aggs = [F.any_value(c).alias(c) for c in carried]
+    if chords_per_quarter:
+        # As a filter, the long test would join the distance in one piece of code, too large for Java to compile.
+        drawn = polygon_test(F.col("x"), F.col("y"), F.col("distance"), F.col(radius), chords_per_quarter)
+        aggs.append(F.bool_or(drawn).alias("drawn"))
     if with_distance:
         aggs.append(F.min("distance").alias("distance"))
     if start:
@@ -232,6 +236,8 @@ def corridor_hits(
     if not aggs:
         aggs = [F.count("*").alias("_n")]
     deduped = inside.groupBy(*group, *keys, "crash_id").agg(*aggs)
+    if chords_per_quarter:
+        deduped = deduped.filter("drawn")
     if start:
         least = F.array_min("near.distance")
         closest = F.filter("near", lambda n: n["distance"] <= F.col("distance") + SAME_DISTANCE)

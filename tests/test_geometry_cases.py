@@ -113,6 +113,16 @@ def test_tasks_follow_the_pairs_of_crash_and_segment(spark, monkeypatch):
     assert hits.rdd.getNumPartitions() >= 200 * 200 // 2_000
 
 
+def test_angles_are_only_worked_out_for_crashes_within_the_radius(spark):
+    points = spark.range(9).selectExpr("id as crash_id", "id * 20.0D as x", "50.0D as y")
+    segments = spark.createDataFrame([(1, 100, 0.0, 0.0, 50.0, 0.0)], "trip_id bigint, buffer_m int, x1 double, y1 double, x2 double, y2 double")
+    hits = corridor_hits(points, segments, ["trip_id"], chords_per_quarter=16)
+    plan = hits._jdf.queryExecution().optimizedPlan().toString().upper()
+    assert "ATAN2" in plan
+    assert not any("ATAN2" in line for line in plan.splitlines() if "JOIN " in line or "FILTER " in line)
+    assert sorted(r.crash_id for r in hits.collect()) == [0, 1, 2, 3, 4, 5, 6]
+
+
 def test_hits_grow_with_radius(spark, sf001):
     rows = {(r.trip_id, r.buffer_m): r.deaths for r in given_routes.hits_by_buffer_width(
         __import__("crashscope.sources.tables", fromlist=["x"]).read_route_vertices(spark, sf001),
