@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashscope.functions.geo import EARTH_RADIUS
 from crashscope.operators.components import connected_components
@@ -97,3 +98,15 @@ def test_components_of_chains_stars_and_loops(spark):
     want = {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 200: 200, 201: 200, 202: 200}
     assert {r.node: r.component for r in found} == want and len(found) == len(want)
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_links_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        seen.add(1)
+        return x
+
+    links = spark.range(1, 51).select(F.udf(counted, "long").asNondeterministic()("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {r.component for r in connected_components(links).collect()} == {1}
+    assert seen.value == 50
