@@ -38,6 +38,14 @@ def test_each_crash_lies_in_the_coarsest_small_tile(spark, sf0001):
     assert sorted(r.crash_id for r in found) == sorted(r.crash_id for r in valid)
 
 
+def _plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tile_cells_are_not_sent_to_every_task(spark, sf0001):
+    assert "BroadcastHashJoin [fx" not in _plan(explore.map_tiles(src.read_crashes(spark, sf0001)))
+
+
 def test_danger_profile_against_every_segment(spark, sf0001):
     profile = jobs.route_danger_profile(spark, sf0001).collect()
     paths = {r.trip_id: [project(p.lat, p.lon) for p in r.path] for r in jobs.route_check_paths(spark, sf0001).collect()}
