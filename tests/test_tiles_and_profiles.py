@@ -46,6 +46,12 @@ def test_tile_cells_are_not_sent_to_every_task(spark, sf0001):
     assert "BroadcastHashJoin [fx" not in _plan(explore.map_tiles(src.read_crashes(spark, sf0001)))
 
 
+def test_finest_clusters_are_shuffled_once_for_all_zooms(spark, sf0001):
+    plan = _plan(explore.clusters_by_state(src.read_crashes(spark, sf0001)))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(view" in line]
+    assert any("block_cx" in line and "zoom" not in line for line in shuffles)
+
+
 def test_danger_profile_against_every_segment(spark, sf0001):
     profile = jobs.route_danger_profile(spark, sf0001).collect()
     paths = {r.trip_id: [project(p.lat, p.lon) for p in r.path] for r in jobs.route_check_paths(spark, sf0001).collect()}
