@@ -9,12 +9,15 @@ crashes of a cell are near each other, so a cell of LEAST_CRASHES or more holds
 counted; only points in emptier cells look around, and each cell has few of those. Two
 cells are linked if any of their cores are near. A few cores of each cell, one from each
 sixteenth of it, settle this for nearly all neighbours; only where they are all too far apart, and
-parts of the cells are not, are the cores of those parts compared.
+parts with further cores are not, are the cores of those parts compared.
+
+Points meet their neighbours in tiles of several cells each way. Most lie well inside their tile and few in reach of
+others, so each is copied two or three times, and not once for every cell around it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashscope.functions.geo import mercator_x, mercator_y
@@ -28,19 +31,27 @@ LEAST_CRASHES = 3
 _CELLS = 1.5
 _REACH = 2  # cells further off than this in x or y are out of the radius
 _PARTS = 4  # a cell is cut into this many parts each way
-_OFFSETS = [(dx, dy) for dx in range(-_REACH, _REACH + 1) for dy in range(-_REACH, _REACH + 1)]
+_TILE = 12  # cells of a tile each way
 
 
 def _near(radius: float) -> Column:
     return F.hypot(F.col("x") - F.col("x2"), F.col("y") - F.col("y2")) < radius
 
 
-def _around(points: DataFrame, offsets: list[tuple[int, int]] = _OFFSETS) -> DataFrame:
-    """Each row once for every cell around its own, in cx and cy; the row's own columns get the suffix 2."""
+def _tile(cell: Column) -> Column:
+    return F.floor(cell / _TILE)
+
+
+def _tiled(points: DataFrame) -> DataFrame:
+    """points with their tile, tx and ty."""
+    return points.withColumns({"tx": _tile(F.col("cx")), "ty": _tile(F.col("cy"))})
+
+
+def _around(points: DataFrame) -> DataFrame:
+    """Each row once for every tile with cells in reach of its own, in tx and ty; the row's own columns get the suffix 2."""
     renamed = points.withColumnsRenamed({c: f"{c}2" for c in points.columns})
-    steps = F.explode(F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets)))
-    stepped = renamed.withColumn("step", steps)
-    return stepped.withColumns({"cx": F.col("cx2") + F.col("step.dx"), "cy": F.col("cy2") + F.col("step.dy")}).drop("step")
+    tx, ty = (F.explode(F.sequence(_tile(F.col(c) - _REACH), _tile(F.col(c) + _REACH))) for c in ("cx2", "cy2"))
+    return renamed.withColumn("tx", tx).withColumn("ty", ty)
 
 
 def crash_hotspots(crashes: DataFrame, radius: float = RADIUS, least: int = LEAST_CRASHES) -> DataFrame:
@@ -74,43 +85,54 @@ def crash_hotspots(crashes: DataFrame, radius: float = RADIUS, least: int = LEAS
 
 
 def _cores(points: DataFrame, radius: float, least: int) -> tuple[DataFrame, DataFrame]:
-    """Points whose crashes are cores, and the rest, both stored."""
+    """Points whose crashes are cores, and others that are not alone, both stored."""
     counts = points.groupBy("cx", "cy").agg(F.sum("n").alias("in_cell"))
     counted = materialize(skew_join(points, counts, ["cx", "cy"], salt_from="first_id"))
     crowded = F.col("in_cell") >= least
     lone = _around(counted.filter(~crowded).select("x", "y", "cx", "cy"))
-    near = skew_join(points, lone, ["cx", "cy"], salt_from="first_id").filter(_near(radius))
+    near = skew_join(_tiled(points), lone.drop("cx2", "cy2"), ["tx", "ty"], salt_from="first_id").filter(_near(radius))
     around = near.groupBy(F.col("x2").alias("x"), F.col("y2").alias("y")).agg(F.sum("n").alias("around"))
     checked = materialize(counted.filter(~crowded).join(around, ["x", "y"]))
     columns = points.columns
     found = checked.filter(F.col("around") >= least).select(columns)
-    return materialize(counted.filter(crowded).select(columns).unionByName(found)), checked.filter(F.col("around") < least).select(columns)
+    # A point that has no other in reach is near no core either.
+    others = checked.filter((F.col("around") < least) & (F.col("around") > F.col("n"))).select(columns)
+    return materialize(counted.filter(crowded).select(columns).unionByName(found)), others
 
 
 def _cell_links(cores: DataFrame, side: float, radius: float) -> DataFrame:
     """Links a, b between the lowest crash_ids of neighbouring cells with cores near each other."""
     part = side / _PARTS
     parted = cores.withColumns({"px": F.floor(F.col("x") / part), "py": F.floor(F.col("y") / part)})
-    ends = parted.groupBy("cx", "cy", "px", "py").agg(F.min_by(F.struct("x", "y"), "first_id").alias("p"), F.min("first_id").alias("id"))
-    parts = materialize(ends.select("cx", "cy", "px", "py", "p.x", "p.y", "id"))
-    ahead = [(dx, dy) for dx, dy in _OFFSETS if (dx, dy) > (0, 0)]
-    both = ["cx", "cy", "cx2", "cy2"]
+    first = F.min_by(F.struct("x", "y"), "first_id").alias("p")
+    ends = parted.groupBy("cx", "cy", "px", "py").agg(first, F.min("first_id").alias("id"), (F.count("*") > 1).alias("more"))
+    # A cell has few parts, so a window over them is small.
+    named = ends.withColumn("cell", F.min("id").over(Window.partitionBy("cx", "cy")))
+    parts = materialize(named.select("cell", "cx", "cy", "px", "py", "p.x", "p.y", "more"))
+    ahead = (F.col("cx2") > F.col("cx")) | ((F.col("cx2") == F.col("cx")) & (F.col("cy2") > F.col("cy")))
     # How far apart two parts' nearest corners are: at least one part less than their numbers differ.
     gaps = [F.greatest(F.lit(0), F.abs(F.col(p) - F.col(f"{p}2")) - 1) * part for p in ("px", "py")]
-    pairs = materialize(parts.join(_around(parts, ahead), ["cx", "cy"]).filter(F.hypot(*gaps) < radius).withColumn("near", _near(radius)))
-    linked = pairs.filter("near").select(both).distinct()
-    open_parts = pairs.select(*both, "px", "py", "px2", "py2").join(linked, both, "left_anti")
-    here = parted.select("cx", "cy", "px", "py", "x", "y")
+    reachable = F.hypot(*gaps) < radius
+    met = _tiled(parts).join(_around(parts), ["tx", "ty"]).filter(ahead & reachable)
+    # All parts of two cells meet in one tile, so they are folded where they met.
+    unsure = F.col("more") | F.col("more2")
+    pairs = met.groupBy("tx", "ty", "cell", "cell2").agg(F.bool_or(_near(radius)).alias("near"), F.bool_or(unsure).alias("unsure"))
+    settled = materialize(pairs.filter("near or unsure").select("cell", "cell2", "near"))
+    here = parts.select("cell", "px", "py", "more")
     there = here.withColumnsRenamed({c: f"{c}2" for c in here.columns})
-    compared = open_parts.join(here, ["cx", "cy", "px", "py"]).join(there, ["cx2", "cy2", "px2", "py2"]).filter(_near(radius))
-    lowest = parts.groupBy("cx", "cy").agg(F.min("id").alias("a"))
-    other = lowest.withColumnsRenamed({"cx": "cx2", "cy": "cy2", "a": "b"})
-    return linked.unionByName(compared.select(both).distinct()).join(lowest, ["cx", "cy"]).join(other, ["cx2", "cy2"]).select("a", "b")
+    open_parts = settled.filter("not near").join(here, "cell").join(there, "cell2").filter(reachable & unsure)
+    points = parted.select("px", "py", "x", "y", "cx", "cy").join(parts.select("cx", "cy", "px", "py", "cell"), ["cx", "cy", "px", "py"])
+    one = points.select("cell", "px", "py", "x", "y")
+    two = one.withColumnsRenamed({c: f"{c}2" for c in one.columns})
+    compared = open_parts.join(one, ["cell", "px", "py"]).join(two, ["cell2", "px2", "py2"]).filter(_near(radius))
+    links = settled.filter("near").select("cell", "cell2").unionByName(compared.select("cell", "cell2").distinct())
+    return links.toDF("a", "b")
 
 
 def _joining(others: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
     """Points that are no cores but near one: x, y, and the cell of the nearest."""
-    pairs = skew_join(cores, _around(others.select("x", "y", "cx", "cy")), ["cx", "cy"], salt_from="first_id").filter(_near(radius))
+    around = _around(others.select("x", "y", "cx", "cy")).drop("cx2", "cy2")
+    pairs = skew_join(_tiled(cores), around, ["tx", "ty"], salt_from="first_id").filter(_near(radius))
     distance = F.hypot(F.col("x") - F.col("x2"), F.col("y") - F.col("y2"))
     nearest = pairs.groupBy("x2", "y2").agg(F.min_by(F.struct("cx", "cy"), F.struct(distance.alias("d"), "first_id")).alias("c"))
     return nearest.select(F.col("x2").alias("x"), F.col("y2").alias("y"), "c.cx", "c.cy")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashscope.functions.geo import EARTH_RADIUS
 from crashscope.operators.components import connected_components
-from crashscope.operators.hotspots import crash_hotspots
+from crashscope.operators.hotspots import _around, crash_hotspots
 from crashscope.sources.tables import read_crashes
 
 SCHEMA = "crash_id bigint, LATITUDE double, LONGITUDE double, YEAR int, factor_label string"
@@ -86,6 +86,11 @@ def test_borders_ties_and_chains(spark):
     assert crash_hotspots(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_points_are_copied_to_few_tiles(spark):
+    cells = spark.range(-40, 40).selectExpr("id as cx").crossJoin(spark.range(-40, 40).selectExpr("id as cy"))
+    assert _around(cells).count() < 2 * cells.count()
+
+
 def test_hotspots_of_the_crash_table(spark, sf0001):
     crashes = read_crashes(spark, sf0001)
     rows = crashes.select("crash_id", "LATITUDE", "LONGITUDE", "YEAR", "factor_label").distinct().collect()
