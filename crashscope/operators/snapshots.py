@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashscope.operators.execution import materialize
 from crashscope.operators.filters import distinct_crashes
 
 
+DIGEST_BYTES = 32
+
+
+def short_text(name: str) -> Column:
+    """A text as binary, or its SHA-256 digest if that is shorter: equal only for equal texts, and small to shuffle."""
+    digest = F.unhex(F.sha2(name, 8 * DIGEST_BYTES))
+    return F.when(F.octet_length(name) > DIGEST_BYTES, digest).otherwise(F.col(name).cast("binary"))
+
+
 def compare_snapshots(published: DataFrame, new: DataFrame) -> DataFrame:
     """Every crash that differs: crash_id, change, changed_columns, and factor and state in both snapshots.
 
@@ -16,9 +25,12 @@ def compare_snapshots(published: DataFrame, new: DataFrame) -> DataFrame:
     snapshot has counts as null in the other. Both sides are de-duplicated on crash_id, and the join reuses that shuffle.
     """
     columns = [c for c in dict.fromkeys([*published.columns, *new.columns]) if c != "crash_id"]
+    others = {c for c, kind in [*published.dtypes, *new.dtypes] if kind != "string"}
+    texts = [c for c in columns if c not in others and c not in ("factor_label", "STATENAME")]
 
     def side(snapshot: DataFrame, name: str) -> DataFrame:
-        rows = distinct_crashes(snapshot, *snapshot.columns)
+        short = snapshot.withColumns({c: short_text(c) for c in texts if c in snapshot.columns})
+        rows = distinct_crashes(short, *snapshot.columns)
         values = [(F.col(c) if c in snapshot.columns else F.lit(None)).alias(f"v{i}") for i, c in enumerate(columns)]
         return rows.select("crash_id", F.struct(*values).alias(name))
 

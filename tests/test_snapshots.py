@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashscope.operators.known_addresses import nearest_known_addresses
 from crashscope.operators.missing_states import fill_missing_states, with_filled_states
-from crashscope.operators.snapshots import snapshot_changes
+from crashscope.operators.snapshots import DIGEST_BYTES, short_text, snapshot_changes
 from crashscope.plans.publish import read_published
 from crashscope.plans.refresh import publish_route_check, refresh_route_check
 from crashscope.plans.route_check import route_check_tables
@@ -38,6 +38,15 @@ def test_changes_name_the_columns_and_swap_with_the_snapshots(spark, scratch):
     assert snapshot_changes(old, old).count() == 0
 
 
+def test_long_texts_are_compared_whole_but_kept_short(spark):
+    story = "A pedestrian crossed the road. " * 100  # invented for the test
+    old = spark.createDataFrame([(1, "a", story), (2, "a", story), (3, "a", None), (4, "a", "")], "crash_id long, factor_label string, narrative string")
+    new = old.withColumn("narrative", F.expr("case crash_id when 2 then concat(narrative, '!') when 3 then '' else narrative end"))
+    changes = snapshot_changes(old.withColumn("STATENAME", F.lit("Ohio")), new.withColumn("STATENAME", F.lit("Ohio")))
+    assert {r.crash_id: r.changed_columns for r in changes.collect()} == {2: ["narrative"], 3: ["narrative"]}
+    assert new.select(F.max(F.octet_length(short_text("narrative")))).first()[0] == DIGEST_BYTES
+
+
 def test_refreshed_route_checks_equal_a_full_check(spark, sf0001, scratch):
     crashes = src.read_crashes(spark, sf0001)
     inputs = src.read_trips(spark, sf0001), src.read_geocode_responses(spark, sf0001), src.read_route_responses(spark, sf0001)
